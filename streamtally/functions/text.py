@@ -12,7 +12,9 @@ from pyspark.sql import Column, functions as F
 
 from ._cols import as_col
 
-_EMPTY = F.array().cast("array<string>")
+
+def _no_tokens() -> Column:
+    return F.array().cast("array<string>")
 
 
 def decode_utf8(c) -> Column:
@@ -34,9 +36,9 @@ def split_tokens(text) -> Column:
     """Array of tokens of a text column; a null text gives an empty array."""
     t = as_col(text)
     trimmed = F.rtrim(t)
-    return (F.when(t.isNull(), _EMPTY)
+    return (F.when(t.isNull(), _no_tokens())
             .when(t == F.lit(""), F.array(F.lit("")))
-            .when(trimmed == F.lit(""), _EMPTY)
+            .when(trimmed == F.lit(""), _no_tokens())
             .otherwise(F.split(trimmed, " ", -1)))
 
 
