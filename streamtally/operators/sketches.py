@@ -1,7 +1,11 @@
 """Estimates for streams too large to count exactly.
 
-Distinct words per batch use Spark's HyperLogLog++ (``approx_count_distinct``),
-whose registers merge across tasks, so a batch's state never holds its words.
+Distinct words per batch use Spark's DataSketches HLL (``hll_sketch_agg``):
+sketches merge across tasks (and across micro-batches with ``hll_union_agg``),
+so a batch's state never holds its words, and a small set is kept as an exact
+list of coupons, so small batches are counted exactly. Words enter the sketch
+as 64-bit hashes, because the sketch skips empty strings and the empty token is
+a word.
 Length quantiles use Spark's mergeable quantile summaries
 (``percentile_approx``). Heavy hitters are counted exactly with partial
 aggregation and filtered against the token total, which meets any error bound.
@@ -13,8 +17,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from ..functions import split_tokens
 
-# Relative standard deviation of the distinct estimate: 5% error is 2.5 sigma.
-DISTINCT_RSD = 0.02
+# log2 of the sketch's registers: relative standard error about 1.04 / 2^7 (0.8%).
+DISTINCT_LG_K = 14
 
 # Rank accuracy of the quantile summaries: 1 / 10,000 of the records.
 QUANTILE_ACCURACY = 10_000
@@ -23,8 +27,9 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_words_per_batch(batched: DataFrame, text: str = "value") -> DataFrame:
     """``batch_id, n_est`` for every batch holding a record; 0 when it has no tokens."""
     exploded = batched.select("batch_id", F.explode_outer(split_tokens(text)).alias("word"))
-    return exploded.groupBy("batch_id").agg(
-        F.approx_count_distinct("word", DISTINCT_RSD).cast("long").alias("n_est"))
+    hashed = exploded.select("batch_id", F.when(F.col("word").isNotNull(), F.xxhash64("word")).alias("_h"))
+    return hashed.groupBy("batch_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("_h", DISTINCT_LG_K)).cast("long").alias("n_est"))
 
 
 def heavy_hitters(counts: DataFrame, share: float = 0.001) -> DataFrame:
