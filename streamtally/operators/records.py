@@ -23,17 +23,23 @@ def _catalog(topics: DataFrame, topic: str | None) -> DataFrame:
     return checked_broadcast(cat)
 
 
-def declared_records(messages: DataFrame, topics: DataFrame, topic: str | None = None) -> DataFrame:
+def declared_records(messages: DataFrame, topics: DataFrame, topic: str | None = None,
+                     columns: tuple | None = None) -> DataFrame:
     """Rows of a declared topic and partition, one per (topic, partition, offset).
 
     Topic names match exactly (case and spaces matter). With ``topic`` given the
-    filter reaches the Parquet scan.
+    filter reaches the Parquet scan. Landed copies of a record are exact
+    copies, so deduplicating the record key together with only the ``columns``
+    a job reads (default: all) gives the same records while the shuffle
+    carries nothing else.
     """
     if topic is not None:
         messages = messages.where(F.col("topic") == F.lit(topic))
     valid = (messages.join(_catalog(topics, topic), "topic")
              .where((F.col("partition") >= 0) & (F.col("partition") < F.col("partitions")))
              .drop("partitions"))
+    if columns is not None:
+        valid = valid.select(*RECORD_KEY, *[c for c in columns if c not in RECORD_KEY])
     return valid.distinct()
 
 

@@ -143,7 +143,7 @@ def put_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _topic_counts(t: Tables, topic: str) -> DataFrame:
-    records = declared_records(t.messages, t.topics, topic)
+    records = declared_records(t.messages, t.topics, topic, columns=("value",))
     return words.word_count(records.select(decode_utf8("value").alias("value")), non_empty=True)
 
 

@@ -13,9 +13,11 @@ from ..sources import Tables
 from ..sources.sinks import stamped_key
 
 
-def _declared(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
+def _declared(spark: SparkSession, folder: str, topic: str | None = None,
+              columns: tuple | None = None) -> DataFrame:
+    """Declared records carrying only the record key and ``columns``."""
     t = Tables(spark, folder)
-    return rec.declared_records(t.messages, t.topics, topic)
+    return rec.declared_records(t.messages, t.topics, topic, columns)
 
 
 def ingest_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +42,7 @@ def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_offset_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Per declared partition: earliest offset, next offset to write, records held."""
-    return top.offset_bounds(_declared(spark, folder))
+    return top.offset_bounds(_declared(spark, folder, columns=()))
 
 
 def topic_read_bounded(spark: SparkSession, folder: str, topic: str = "wordfeed", max_read: int = 10_000,
@@ -54,14 +56,14 @@ def topic_read_bounded(spark: SparkSession, folder: str, topic: str = "wordfeed"
         declared = t.topics.where(F.col("topic") == topic).select("partitions").first()
         if declared is None or any(p < 0 or p >= declared[0] for p in partitions):
             raise ValueError(f"partitions {partitions} cannot be read from topic {topic!r}")
-    records = rec.declared_records(t.messages, t.topics, topic)
+    records = rec.declared_records(t.messages, t.topics, topic, columns=("key", "value"))
     bounded = top.read_bounded(records, max_read, partitions)
     return rec.decoded(bounded, "partition", "offset")
 
 
 def topic_values(spark: SparkSession, folder: str, topic: str = "chatter") -> DataFrame:
     """Every record payload of a topic as text, without its key."""
-    return rec.decoded(_declared(spark, folder, topic), "partition", "offset", key=False)
+    return rec.decoded(_declared(spark, folder, topic, ("value",)), "partition", "offset", key=False)
 
 
 def mirror_topic(spark: SparkSession, folder: str, source: str = "chatter",
@@ -71,7 +73,7 @@ def mirror_topic(spark: SparkSession, folder: str, source: str = "chatter",
     Publishing asks for acknowledgement from all replicas on Kafka; here the
     target is a folder sink below the shared folder. Returns the messages.
     """
-    records = _declared(spark, folder, source)
+    records = _declared(spark, folder, source, ("key", "value"))
     out = records.select(F.lit(target).alias("topic"), decode_utf8("key").alias("key"),
                          decode_utf8("value").alias("value"), F.col("partition").alias("src_partition"),
                          F.col("offset").alias("src_offset"))
@@ -94,7 +96,7 @@ def topic_from_offsets(spark: SparkSession, folder: str, topic: str = "wordfeed"
                        group: str = "tally-main") -> DataFrame:
     """Resume a consumer group from each partition's last committed position."""
     t = Tables(spark, folder)
-    records = rec.declared_records(t.messages, t.topics, topic)
+    records = rec.declared_records(t.messages, t.topics, topic, columns=("key", "value"))
     commits = t.consumer_commits.where((F.col("group_id") == group) & (F.col("topic") == topic))
     starts = top.latest_commits(commits).select("topic", "partition", F.col("committed").alias("start"))
     return rec.decoded(top.from_offsets(records, starts), "partition", "offset")
@@ -103,23 +105,23 @@ def topic_from_offsets(spark: SparkSession, folder: str, topic: str = "wordfeed"
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How far each group's latest commit trails each partition's end."""
     t = Tables(spark, folder)
-    return top.consumer_lag(t.consumer_commits, rec.declared_records(t.messages, t.topics))
+    return top.consumer_lag(t.consumer_commits, rec.declared_records(t.messages, t.topics, columns=()))
 
 
 def partition_skew(spark: SparkSession, folder: str) -> DataFrame:
     """Records, bytes and share of its topic for every declared partition."""
     t = Tables(spark, folder)
-    return top.partition_skew(rec.declared_records(t.messages, t.topics), t.topics)
+    return top.partition_skew(rec.declared_records(t.messages, t.topics, columns=("value",)), t.topics)
 
 
 def hot_keys(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The 20 most frequent keys of each topic with their share of records."""
-    return top.hot_keys(_declared(spark, folder), k)
+    return top.hot_keys(_declared(spark, folder, columns=("key",)), k)
 
 
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Missing offset ranges inside each partition."""
-    return top.offset_gaps(_declared(spark, folder))
+    return top.offset_gaps(_declared(spark, folder, columns=()))
 
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,25 +141,25 @@ def commit_regressions(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose producer stamp trails the record time by more than a minute."""
-    return top.late_messages(_declared(spark, folder))
+    return top.late_messages(_declared(spark, folder, columns=("ts", "key")))
 
 
 def producer_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic distribution of producer-stamp delay."""
-    return top.producer_delay_stats(_declared(spark, folder))
+    return top.producer_delay_stats(_declared(spark, folder, columns=("ts", "key")))
 
 
 def invalid_utf8_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose key or value bytes are not well-formed UTF-8."""
-    return top.invalid_utf8_fields(_declared(spark, folder))
+    return top.invalid_utf8_fields(_declared(spark, folder, columns=("key", "value")))
 
 
 def batch_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Records, bytes, tokens and null payloads per topic and 2-second batch."""
-    return top.batch_throughput(_declared(spark, folder))
+    return top.batch_throughput(_declared(spark, folder, columns=("ts", "value")))
 
 
 def approx_message_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, p90 and p99 of tokens per record for each topic."""
-    records = _declared(spark, folder).select("topic", decode_utf8("value").alias("value"))
+    records = _declared(spark, folder, columns=("value",)).select("topic", decode_utf8("value").alias("value"))
     return sketches.length_quantiles(records)

@@ -13,16 +13,22 @@ DEFAULT_TOPIC = "wordfeed"
 
 
 def topic_text(spark: SparkSession, folder: str, topic: str | None = DEFAULT_TOPIC,
-               keep: tuple = ()) -> DataFrame:
-    """Declared records of a topic with the value decoded as text."""
+               keep: tuple = (), reads: tuple = ()) -> DataFrame:
+    """Declared records of a topic with the value decoded as text.
+
+    ``keep`` are the columns (names or expressions) kept beside ``value``;
+    ``reads`` names the record columns those expressions use. Only these reach
+    the deduplicating shuffle.
+    """
     t = Tables(spark, folder)
-    records = rec.declared_records(t.messages, t.topics, topic)
+    named = tuple(k for k in keep if isinstance(k, str))
+    records = rec.declared_records(t.messages, t.topics, topic, columns=("value", *named, *reads))
     return records.select(*keep, decode_utf8("value").alias("value"))
 
 
 def batched_text(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """``batch_id, value`` of a topic's records, batch = 2-second interval of ``ts``."""
-    return topic_text(spark, folder, topic, keep=(batch_of("ts").alias("batch_id"),))
+    return topic_text(spark, folder, topic, keep=(batch_of("ts").alias("batch_id"),), reads=("ts",))
 
 
 def batch_counts(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
