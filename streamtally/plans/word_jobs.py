@@ -100,7 +100,7 @@ def batch_reports(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC)
     """The report published after each interval with a word, rebuilt for all intervals."""
     cells = Tables(spark, folder).cells
     work = new_work_dir(spark, "batch_reports")
-    return counters.batch_reports(cells, batch_counts(spark, folder, topic), work)
+    return counters.batch_reports(cells, batch_counts(spark, folder, topic), work_path=work)
 
 
 def report_at_batch(spark: SparkSession, folder: str, batch: int | None = None,
