@@ -151,15 +151,22 @@ def snapshot_changes(snapshot_cells: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def version_overflow_audit(cells: DataFrame, families: DataFrame) -> DataFrame:
-    """Columns of declared families holding more distinct versions than kept."""
+    """Columns of declared families holding more distinct versions than kept.
+
+    The version count is a partial aggregate; the least kept version comes from
+    a ranking cut at the largest family limit, a constant Spark applies in
+    every task before the shuffle, so a column with millions of versions never
+    sorts them all in one task.
+    """
     fam = checked_broadcast(families.select("family", "max_versions"))
-    versions = cells.select(*COLUMN_KEY, "version").distinct().join(fam, "family")
+    limit = int(families.agg(F.max("max_versions")).first()[0] or 0)
+    versions = cells.select(*COLUMN_KEY, "version").distinct()
+    counted = versions.groupBy(*COLUMN_KEY).agg(F.count(F.lit(1)).alias("versions")).join(fam, "family")
     w = Window.partitionBy(*COLUMN_KEY).orderBy(F.col("version").desc())
-    ranked = versions.withColumn("_rn", F.row_number().over(w))
-    agg = ranked.groupBy(*COLUMN_KEY, "max_versions").agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.min(F.when(F.col("_rn") <= F.col("max_versions"), F.col("version"))).alias("oldest_kept"))
-    return (agg.where(F.col("versions") > F.col("max_versions"))
+    top = (versions.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= F.lit(limit))
+           .join(fam, "family").where(F.col("_rn") <= F.col("max_versions"))
+           .groupBy(*COLUMN_KEY).agg(F.min("version").alias("oldest_kept")))
+    return (counted.where(F.col("versions") > F.col("max_versions")).join(top, COLUMN_KEY)
             .select(*COLUMN_KEY, "versions", "max_versions", "oldest_kept"))
 
 

@@ -30,14 +30,30 @@ def offset_bounds(records: DataFrame) -> DataFrame:
 def read_bounded(records: DataFrame, max_read: int, partitions: list[int] | None = None) -> DataFrame:
     """From each chosen partition, the ``max_read`` records with the smallest offsets.
 
-    The limit is a constant, so Spark keeps at most ``max_read`` rows per
-    partition in each task before the shuffle.
+    Records are counted per chunk of ``OFFSET_CHUNK`` offsets (a partial
+    aggregate); a running count over the small table of chunks finds how many
+    records precede each chunk. Chunks wholly before the cap are kept, and only
+    the chunk where the cap falls is ranked, so no task orders a whole heavy
+    partition.
     """
     if partitions is not None:
         records = records.where(F.col("partition").isin(list(partitions)))
-    w = Window.partitionBy(*PARTITION_KEY).orderBy("offset")
-    return (records.withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") <= F.lit(max_read)).drop("_rn"))
+    chunked = records.withColumn("_chunk", F.floor(F.col("offset") / F.lit(OFFSET_CHUNK)).cast("long"))
+    key = PARTITION_KEY + ["_chunk"]
+    sizes = chunked.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(F.sum("_n").over(
+        Window.partitionBy(*PARTITION_KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One row per chunk that holds part of the result: bounded by partitions x chunks.
+    needed = checked_broadcast(
+        sizes.withColumn("_before", before).where(F.col("_before") < F.lit(max_read))
+        .select(*key, "_before", (F.col("_before") + F.col("_n") <= F.lit(max_read)).alias("_whole")),
+        1_000_000)
+    kept = chunked.join(needed, key)
+    whole = kept.where(F.col("_whole"))
+    w = Window.partitionBy(*key).orderBy("offset")
+    edge = (kept.where(~F.col("_whole")).withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") <= F.lit(max_read) - F.col("_before")).drop("_rn"))
+    return whole.unionByName(edge).drop("_chunk", "_before", "_whole")
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:
@@ -167,13 +183,25 @@ def late_messages(records: DataFrame, min_delay_ms: int = 60_000) -> DataFrame:
 
 def producer_delay_stats(records: DataFrame) -> DataFrame:
     """Per topic: stamped records and the min, nearest-rank p50 and p99, max and
-    mean of their delay. The exact percentile keeps one count per distinct delay."""
+    mean of their delay.
+
+    Percentiles are exact: delays are counted per distinct value (a partial
+    aggregate), a running count per topic is taken over the distinct values in
+    order, and the p-th percentile is the least delay whose running count
+    reaches p% of the records, compared in integers.
+    """
     d = stamped_delays(records)
-    return d.groupBy("topic").agg(
+    totals = d.groupBy("topic").agg(
         F.count(F.lit(1)).alias("stamped"), F.min("delay_ms").alias("min_ms"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay_ms)").cast("long").alias("p50_ms"),
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY delay_ms)").cast("long").alias("p99_ms"),
         F.max("delay_ms").alias("max_ms"), F.avg("delay_ms").alias("mean_ms"))
+    hist = d.groupBy("topic", "delay_ms").agg(F.count(F.lit(1)).alias("_n"))
+    running = hist.withColumn("_le", F.sum("_n").over(
+        Window.partitionBy("topic").orderBy("delay_ms").rowsBetween(Window.unboundedPreceding, 0)))
+    ranked = running.join(totals.select("topic", "stamped"), "topic").groupBy("topic").agg(
+        F.min(F.when(F.col("_le") * 100 >= F.col("stamped") * 50, F.col("delay_ms"))).alias("p50_ms"),
+        F.min(F.when(F.col("_le") * 100 >= F.col("stamped") * 99, F.col("delay_ms"))).alias("p99_ms"))
+    return totals.join(ranked, "topic").select(
+        "topic", "stamped", "min_ms", "p50_ms", "p99_ms", "max_ms", "mean_ms")
 
 
 def _first_bad_utf8(data):

@@ -134,7 +134,7 @@ WITH s AS (SELECT topic, delay_ms,
                                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS le,
                   count(*) OVER (PARTITION BY topic) AS n FROM ({_STAMPED}))
 SELECT topic, any_value(n) AS stamped, min(delay_ms) AS min_ms,
-       min(delay_ms) FILTER (WHERE le >= 0.5 * n) AS p50_ms, min(delay_ms) FILTER (WHERE le >= 0.99 * n) AS p99_ms,
+       min(delay_ms) FILTER (WHERE le * 100 >= 50 * n) AS p50_ms, min(delay_ms) FILTER (WHERE le * 100 >= 99 * n) AS p99_ms,
        max(delay_ms) AS max_ms, avg(delay_ms) AS mean_ms
 FROM s GROUP BY topic
 """

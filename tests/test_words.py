@@ -188,3 +188,16 @@ def test_bursts_follow_their_definition(spark):
         seen[t] = before + n
     assert set(got) == set(expected)
     assert all(abs(got[k][1] - expected[k][1]) < 1e-9 for k in got)
+
+
+def test_offsets_across_chunks(spark):
+    chunk = top.OFFSET_CHUNK
+    offsets = [0, 1, chunk + 5, chunk + 6, 3 * chunk, 3 * chunk + 2]
+    t0 = dt.datetime(2026, 3, 2)
+    df = spark.createDataFrame([("t", 0, o, t0, None, b"v") for o in offsets] + [("t", 1, 7, t0, None, b"v")],
+                               "topic string, partition int, offset bigint, ts timestamp, key binary, value binary")
+    got = sorted((r.partition, r.offset) for r in top.read_bounded(df, 3).collect())
+    assert got == [(0, 0), (0, 1), (0, chunk + 5), (1, 7)]
+    assert sorted(r.offset for r in top.read_bounded(df, 5).collect()) == [0, 1, 7, chunk + 5, chunk + 6, 3 * chunk]
+    gaps = sorted((r.gap_start, r.gap_end, r.missing) for r in top.offset_gaps(df).collect())
+    assert gaps == [(2, chunk + 4, chunk + 3), (chunk + 7, 3 * chunk - 1, 2 * chunk - 7), (3 * chunk + 1, 3 * chunk + 1, 1)]
