@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions import decode_utf8, render_value
-from .common import checked_broadcast
+from .common import catalog
 
 COLUMN_KEY = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "version", "value"]
@@ -158,7 +158,7 @@ def version_overflow_audit(cells: DataFrame, families: DataFrame) -> DataFrame:
     every task before the shuffle, so a column with millions of versions never
     sorts them all in one task.
     """
-    fam = checked_broadcast(families.select("family", "max_versions"))
+    fam = catalog(families.select("family", "max_versions"))
     limit = int(families.agg(F.max("max_versions")).first()[0] or 0)
     versions = cells.select(*COLUMN_KEY, "version").distinct()
     counted = versions.groupBy(*COLUMN_KEY).agg(F.count(F.lit(1)).alias("versions")).join(fam, "family")
@@ -180,7 +180,7 @@ def family_stats(cells: DataFrame, families: DataFrame) -> DataFrame:
     per_family = per_row.groupBy("family").agg(
         F.count(F.lit(1)).alias("row_keys"), F.sum("_columns").alias("columns"),
         F.sum("_cells").alias("cells"), F.sum("_bytes").alias("value_bytes"))
-    fam = checked_broadcast(families.select("family", "max_versions", F.lit(True).alias("declared")))
+    fam = catalog(families.select("family", "max_versions", F.lit(True).alias("declared")))
     out = per_family.join(fam, "family", "full_outer")
     return out.select(
         "family",

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from ..functions import bytes_to_long, epoch_micros, epoch_millis, is_long_bytes, long_to_bytes, utf8_bytes
 from ..schemas import CELL_FAMILIES, CELLS
 from .cells import CELL_COLUMNS, COLUMN_KEY, distinct_cells, newest_cells
-from .common import checked_broadcast, read_if_present
+from .common import catalog, read_if_present
 
 VERSION_KEY = COLUMN_KEY + ["version"]
 
@@ -41,7 +41,7 @@ def ensure_table(spark: SparkSession, path: str, families: DataFrame | None) ->
 
 def checked_for_families(cells: DataFrame, families: DataFrame) -> DataFrame:
     """Cells whose family must be declared; a write of any other family fails."""
-    fam = checked_broadcast(families.select("family", F.lit(True).alias("_declared")))
+    fam = catalog(families.select("family", F.lit(True).alias("_declared")))
     checked = cells.join(fam, "family", "left")
     family = F.when(F.col("_declared").isNull(),
                     F.raise_error(F.concat(F.lit("write to undeclared family "), F.col("family")))
@@ -72,7 +72,7 @@ def keep_versions(cells: DataFrame, families: DataFrame) -> DataFrame:
     The largest limit is also applied as a constant, which lets Spark trim every
     task's rows to that many per column before the shuffle.
     """
-    fam = checked_broadcast(families.select("family", "max_versions"))
+    fam = catalog(families.select("family", "max_versions"))
     per_version = newest_cells(cells.select(*CELL_COLUMNS), key=VERSION_KEY).join(fam, "family")
     w = Window.partitionBy(*COLUMN_KEY).orderBy(F.col("version").desc())
     return (per_version.withColumn("_rn", F.row_number().over(w))
@@ -83,7 +83,7 @@ def keep_versions(cells: DataFrame, families: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- loading
 
 def _load_reason(cells: DataFrame, families: DataFrame) -> DataFrame:
-    fam = checked_broadcast(families.select("family", F.lit(True).alias("_declared")))
+    fam = catalog(families.select("family", F.lit(True).alias("_declared")))
     reason = (F.when(F.col("_declared").isNull(), F.lit("undeclared_family"))
               .when(F.length("row_key") == 0, F.lit("empty_row_key")))
     return cells.join(fam, "family", "left").withColumn("reason", reason).drop("_declared")
@@ -116,7 +116,7 @@ def put_cells(base: DataFrame, puts: DataFrame, families: DataFrame) -> DataFram
 
     At one column and version the greatest value is kept, whichever was first.
     """
-    fam = checked_broadcast(families.select("family"))
+    fam = catalog(families.select("family"))
     declared_base = base.select(*CELL_COLUMNS).join(fam, "family", "left_semi")
     kept = declared_base.join(puts.select(*VERSION_KEY).distinct(), VERSION_KEY, "left_anti")
     return keep_versions(kept.unionByName(puts.select(*CELL_COLUMNS)), families)
@@ -189,7 +189,7 @@ def clean_families(cells: DataFrame, only_families: list[str]) -> DataFrame:
 def clean_table_summary(cells: DataFrame, families: DataFrame) -> DataFrame:
     """Per family declared or present: declared, cells before, and 0 after."""
     before = cells.groupBy("family").agg(F.count(F.lit(1)).alias("cells_before"))
-    fam = checked_broadcast(families.select("family", F.lit(True).alias("declared")))
+    fam = catalog(families.select("family", F.lit(True).alias("declared")))
     return (before.join(fam, "family", "full_outer")
             .select("family", F.coalesce("declared", F.lit(False)).alias("declared"),
                     F.coalesce("cells_before", F.lit(0)).cast("long").alias("cells_before"),
@@ -203,7 +203,7 @@ CHANGE_OPS = ("put", "increment", "delete")
 
 def change_reasons(changes: DataFrame, families: DataFrame) -> DataFrame:
     """One row per change_id with the first static reason to reject it, or null."""
-    fam = checked_broadcast(families.select("family", F.lit(True).alias("_declared")))
+    fam = catalog(families.select("family", F.lit(True).alias("_declared")))
     reason = (F.when(F.col("op").isNull() | ~F.col("op").isin(*CHANGE_OPS), F.lit("bad_op"))
               .when(F.col("_declared").isNull(), F.lit("undeclared_family"))
               .when(F.length("row_key") == 0, F.lit("empty_row_key"))
@@ -283,7 +283,7 @@ def merge_changes(loaded: DataFrame, changes: DataFrame, families: DataFrame) ->
     ``_fold_sorted``. Untouched columns already satisfy the family limits and
     pass through unchanged, so the result is a plain union.
     """
-    fam = checked_broadcast(families.select("family", "max_versions"))
+    fam = catalog(families.select("family", "max_versions"))
     reasoned = change_reasons(changes, families)
     steps = reasoned.where(F.col("reason").isNull()).select(
         *COLUMN_KEY, F.col("op").alias("kind"), "change_id", epoch_micros("changed_at").alias("at"),

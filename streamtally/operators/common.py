@@ -6,12 +6,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import StructType
 
-# Catalog tables (topics, families) are small and fixed; beyond this many rows
-# they are joined by shuffle instead of broadcast.
-CATALOG_BROADCAST_ROWS = 100_000
+# Small sides derived from data are broadcast only up to this many rows;
+# beyond it they are joined by shuffle.
+BROADCAST_ROWS = 100_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = CATALOG_BROADCAST_ROWS) -> DataFrame:
+def catalog(df: DataFrame) -> DataFrame:
+    """A catalog table (topics, declared families) as a broadcast join side.
+
+    The landing layout keeps one row per topic or family and these tables do
+    not grow with the data, which bounds their size without a counting job.
+    """
+    return F.broadcast(df)
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows."""
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ..functions import decode_utf8, is_well_formed_utf8
 from ..schemas import RECORDS
-from .common import checked_broadcast, read_if_present
+from .common import catalog, read_if_present
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -20,7 +20,7 @@ def _catalog(topics: DataFrame, topic: str | None) -> DataFrame:
     cat = topics.select("topic", "partitions")
     if topic is not None:
         cat = cat.where(F.col("topic") == F.lit(topic))
-    return checked_broadcast(cat)
+    return catalog(cat)
 
 
 def declared_records(messages: DataFrame, topics: DataFrame, topic: str | None = None,
@@ -54,7 +54,7 @@ def decoded(records: DataFrame, *keep: str, key: bool = True) -> DataFrame:
 
 def rejection_reason(messages: DataFrame, topics: DataFrame) -> DataFrame:
     """Each raw row with the first reason ingestion rejects it, or null."""
-    cat = checked_broadcast(topics.select("topic", "partitions"))
+    cat = catalog(topics.select("topic", "partitions"))
     joined = messages.join(cat, "topic", "left")
     reason = (F.when(F.col("partitions").isNull(), F.lit("unknown_topic"))
               .when((F.col("partition") < 0) | (F.col("partition") >= F.col("partitions")),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
 from ..functions import batch_of, decode_utf8, epoch_millis, parse_stamp, token_count
-from .common import checked_broadcast
+from .common import catalog, checked_broadcast
 
 PARTITION_KEY = ["topic", "partition"]
 
@@ -99,8 +99,8 @@ def partition_skew(records: DataFrame, topics: DataFrame) -> DataFrame:
     declared = declared.where(F.col("partition").isNotNull()).select("topic", F.col("partition").cast("int"))
     stats = records.groupBy(*PARTITION_KEY).agg(
         F.count(F.lit(1)).alias("records"), F.sum(F.coalesce(F.length("value"), F.lit(0))).alias("bytes"))
-    # One row per declared partition: a small side.
-    joined = checked_broadcast(declared).join(stats, PARTITION_KEY, "left").fillna(0, ["records", "bytes"])
+    # One row per declared partition of the catalog.
+    joined = catalog(declared).join(stats, PARTITION_KEY, "left").fillna(0, ["records", "bytes"])
     total = F.sum("records").over(Window.partitionBy("topic"))
     return joined.select("topic", "partition", F.col("records").cast("long"), F.col("bytes").cast("long"),
                          F.when(total > 0, F.col("records") / total).otherwise(F.lit(0.0)).alias("share"))
