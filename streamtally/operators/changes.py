@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from ..functions import bytes_to_long, epoch_micros, epoch_millis, is_long_bytes, long_to_bytes, utf8_bytes
 from ..schemas import CELL_FAMILIES, CELLS
 from .cells import CELL_COLUMNS, COLUMN_KEY, distinct_cells, newest_cells
-from .common import catalog, read_if_present
+from .common import catalog, empty_frame, read_if_present
 
 VERSION_KEY = COLUMN_KEY + ["version"]
 
@@ -35,7 +35,7 @@ def ensure_table(spark: SparkSession, path: str, families: DataFrame | None) ->
     if families is None or families.isEmpty():
         raise ValueError(f"cannot create table {path!r} without column families")
     families.select("family", "max_versions").write.mode("overwrite").parquet(f"{path}/families")
-    spark.createDataFrame([], CELLS).write.mode("overwrite").partitionBy("family").parquet(f"{path}/cells")
+    empty_frame(spark, CELLS).write.mode("overwrite").partitionBy("family").parquet(f"{path}/cells")
     return spark.read.schema(CELL_FAMILIES).parquet(f"{path}/families")
 
 
@@ -274,14 +274,16 @@ def _fold_sorted(batches):
     yield pd.DataFrame(out, columns=names)
 
 
-def merge_changes(loaded: DataFrame, changes: DataFrame, families: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_changes(loaded: DataFrame, changes: DataFrame, families: DataFrame,
+                  work_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply the change log to loaded cells in (changed_at, change_id) order.
 
     Returns (new cells, rejected changes with reason). Only columns receiving a
     valid change are folded: their loaded cells and changes are hash-partitioned
     by column, sorted by time within each task and streamed through
     ``_fold_sorted``. Untouched columns already satisfy the family limits and
-    pass through unchanged, so the result is a plain union.
+    pass through unchanged, so the result is a plain union. With ``work_path``
+    the fold's output is written there once and both results read it.
     """
     fam = catalog(families.select("family", "max_versions"))
     reasoned = change_reasons(changes, families)
@@ -300,6 +302,9 @@ def merge_changes(loaded: DataFrame, changes: DataFrame, families: DataFrame) ->
                .sortWithinPartitions(*COLUMN_KEY, F.col("at").asc_nulls_first(),
                                      F.col("change_id").asc_nulls_first()))
     folded = ordered.mapInPandas(_fold_sorted, _FOLD_SCHEMA)
+    if work_path is not None:
+        folded.write.mode("overwrite").parquet(f"{work_path}/folded")
+        folded = loaded.sparkSession.read.schema(_FOLD_SCHEMA).parquet(f"{work_path}/folded")
     new_cells = folded.where(F.col("rejected").isNull()).select(*CELL_COLUMNS)
     untouched = base.join(touched, COLUMN_KEY, "left_anti")
     rejected = (reasoned.where(F.col("reason").isNotNull()).select("change_id", "reason")

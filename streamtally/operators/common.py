@@ -52,6 +52,11 @@ def with_global_position(df: DataFrame, order: list, work_path: str, name: str =
             .drop("_mid", "_part", "_start"))
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame with ``schema`` and no rows, built without Python tasks."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """A written table, or None when nothing was written at ``path`` yet."""
     try:

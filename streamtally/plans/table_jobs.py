@@ -51,7 +51,7 @@ def _merge(spark: SparkSession, folder: str, work: str):
     families = ch.ensure_table(spark, f"{work}/loaded", t.cell_families)
     ch.write_cells(ch.load_cells(t.cells, families), f"{work}/loaded", families)
     loaded = ch.read_cells(spark, f"{work}/loaded")
-    return ch.merge_changes(loaded, t.cell_changes, families), families
+    return ch.merge_changes(loaded, t.cell_changes, families, work), families
 
 
 def apply_cell_changes(spark: SparkSession, folder: str) -> DataFrame:
