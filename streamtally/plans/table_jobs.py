@@ -178,14 +178,10 @@ def row_first_value(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dump_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Readable export of every distinct cell; the lines are also written as text.
-
-    Values can hold newlines, so the export keeps one line per row in Parquet.
-    """
+    """Readable export of every distinct cell; the lines are also written as text."""
     dumped = reports.dump_cells(_cells(spark, folder))
-    out = f"{new_work_dir(spark, 'dump_cells')}/dump"
-    dumped.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    dumped.select("line").write.mode("overwrite").text(f"{new_work_dir(spark, 'dump_cells')}/lines")
+    return dumped
 
 
 def sort_cells(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from ..operators import sketches, topics as top
 from ..schemas import RECORDS
 from ..session import new_work_dir
 from ..sources import Tables
-from ..sources.sinks import stamped_key
+from ..sources.sinks import stamped_key, topic_publish
 
 
 def _declared(spark: SparkSession, folder: str, topic: str | None = None,
@@ -66,29 +66,43 @@ def topic_values(spark: SparkSession, folder: str, topic: str = "chatter") -> Da
     return rec.decoded(_declared(spark, folder, topic, ("value",)), "partition", "offset", key=False)
 
 
-def mirror_topic(spark: SparkSession, folder: str, source: str = "chatter",
-                 target: str = "chatter-mirror") -> DataFrame:
+def mirror_topic(spark: SparkSession, folder: str, source: str = "chatter", target: str = "chatter-mirror",
+                 fmt: str = "parquet", **options) -> DataFrame:
     """Copy every record of one topic to another as string key/value messages.
 
-    Publishing asks for acknowledgement from all replicas on Kafka; here the
-    target is a folder sink below the shared folder. Returns the messages.
+    With ``fmt="kafka"`` the messages go to the broker with acknowledgement
+    from all replicas (``options`` pass through); otherwise they are appended
+    to a folder sink below the shared folder. Returns the messages with the
+    source partition and offset of each.
     """
     records = _declared(spark, folder, source, ("key", "value"))
     out = records.select(F.lit(target).alias("topic"), decode_utf8("key").alias("key"),
                          decode_utf8("value").alias("value"), F.col("partition").alias("src_partition"),
                          F.col("offset").alias("src_offset"))
+    if fmt == "kafka":
+        topic_publish(out, target, fmt="kafka", **options)
+        return out
     sink = f"{new_work_dir(spark, 'mirror_topic')}/{target}"
-    out.write.mode("overwrite").parquet(sink)
+    out.write.mode("append").parquet(sink)
     return spark.read.parquet(sink).select("topic", "key", "value", "src_partition", "src_offset")
 
 
-def publish_lines_stamped(spark: SparkSession, folder: str, topic: str = "lines") -> DataFrame:
-    """Forward socket lines to a topic keyed ``timestamp:<arrival epoch ms>``."""
+def publish_lines_stamped(spark: SparkSession, folder: str, topic: str = "lines", fmt: str = "parquet",
+                          **options) -> DataFrame:
+    """Forward socket lines to a topic keyed ``timestamp:<arrival epoch ms>``.
+
+    Every line is one message, repeats included. With ``fmt="kafka"`` they go
+    to the broker with acknowledgement from all replicas; otherwise to a folder
+    sink. Returns the messages with their arrival time.
+    """
     lines = Tables(spark, folder).socket_lines
     out = lines.select(F.lit(topic).alias("topic"), stamped_key("arrived").alias("key"),
                        F.col("value"), F.col("arrived"))
+    if fmt == "kafka":
+        topic_publish(out, topic, fmt="kafka", **options)
+        return out
     sink = f"{new_work_dir(spark, 'publish_lines_stamped')}/{topic}"
-    out.write.mode("overwrite").parquet(sink)
+    out.write.mode("append").parquet(sink)
     return spark.read.parquet(sink).select("topic", "key", "value", "arrived")
 
 

@@ -47,14 +47,14 @@ def word_count(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) ->
 
 
 def print_counts(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """A topic's word counts as console lines in three styles, also written as text.
+    """A topic's word counts as console lines in three styles.
 
-    Words may hold newlines, so the text export is one file of lines per style.
+    The lines are also written as a text export, one folder per style.
     """
     lines = reports.count_lines(word_count(spark, folder, topic))
     out = f"{new_work_dir(spark, 'print_counts')}/lines"
-    lines.write.mode("overwrite").partitionBy("style").parquet(out)
-    return spark.read.parquet(out).select("word", "style", "line")
+    lines.select("style", "line").write.mode("overwrite").partitionBy("style").text(out)
+    return lines
 
 
 def top_words(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, k: int = 100) -> DataFrame:
