@@ -111,20 +111,6 @@ def flatten_cells(snapshots: DataFrame) -> DataFrame:
                       F.col("_v.version").alias("version"), F.col("_v.value").alias("value"))
 
 
-def nest_cells(cells: DataFrame) -> DataFrame:
-    """Inverse of ``flatten_cells``: rows of families of columns of versions.
-
-    Versions are listed newest first. Used to export a row snapshot.
-    """
-    cols = (cells.groupBy("row_key", "family", "qualifier")
-            .agg(F.sort_array(F.collect_list(F.struct(F.col("version"), F.col("value"))), asc=False)
-                 .alias("versions")))
-    fams = (cols.groupBy("row_key", "family")
-            .agg(F.sort_array(F.collect_list(F.struct("qualifier", "versions"))).alias("columns")))
-    return (fams.groupBy("row_key")
-            .agg(F.sort_array(F.collect_list(F.struct("family", "columns"))).alias("families")))
-
-
 def diff_cells(left: DataFrame, right: DataFrame) -> DataFrame:
     """Columns on both sides whose newest values differ, with both rendered."""
     l = newest_cells(left).select(*COLUMN_KEY, F.col("value").alias("_l"))

@@ -110,8 +110,14 @@ def report_at_batch(spark: SparkSession, folder: str, batch: int | None = None,
     return counters.report_at_batch(cells, batch_counts(spark, folder, topic), batch)
 
 
-def word_statistics_totals(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """``word, total``: each counted word's counter after all records (batch form)."""
+def word_totals(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """``word, total``: each counted word's counter after all records of a topic.
+
+    The batch form of the main job's counters, for audits and backfills: the
+    newest ``f1:c1`` cell of each word (0 when absent; the job fails when it is
+    not 8 bytes) plus the word's non-empty occurrences, with no stream, store
+    or report.
+    """
     cells = Tables(spark, folder).cells
     return counters.word_totals(cells, batch_counts(spark, folder, topic))
 

@@ -115,3 +115,6 @@ FROM ({declared_records('chatter')})
 TOPIC_POLL_SQL = f"""
 SELECT "partition", "offset", ts, {decode('key')} AS key, {decode('value')} AS value FROM ({_WORDFEED})
 """
+
+# The batch form states the same totals as the main job.
+WORD_TOTALS_SQL = WORD_STATISTICS_SQL
