@@ -31,9 +31,11 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.driver.memory", "8g"))
     session = builder.getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="streamtally-test-"))
+        # The shared folder is fixed when the session starts; tests supply one when none is configured.
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="streamtally-test-")).getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
     yield session
 
 
