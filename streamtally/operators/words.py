@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ..functions import batch_of, floor_div, epoch_micros, split_tokens
+from ..functions import batch_of, decode_utf8, floor_div, epoch_micros, split_tokens
+from .cells import scan_column
 
 
 def tokenize(df: DataFrame, text: str = "value", keep: tuple = ("partition", "offset")) -> DataFrame:
@@ -65,3 +66,10 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     top = counts.orderBy(F.col("n").desc(), F.col("word").asc()).limit(k)
     w = Window.orderBy(F.col("n").desc(), F.col("word").asc())
     return top.select(F.row_number().over(w).alias("rank"), "word", "n")
+
+
+def table_word_count(cells: DataFrame, spec: str) -> DataFrame:
+    """Words of one table column ``family:qualifier``, each row's newest value
+    there read as UTF-8 text: ``word, n``. Only that column is read."""
+    newest = scan_column(cells, spec)
+    return word_count(newest.select(decode_utf8("value").alias("value")))

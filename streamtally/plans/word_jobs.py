@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions import batch_of, decode_utf8
-from ..operators import bursts, cells as cl, counters, records as rec, reports, sketches, words
+from ..operators import bursts, counters, records as rec, reports, sketches, words
 from ..session import new_work_dir
 from ..sources import Tables
 
@@ -133,5 +133,4 @@ def table_word_count(spark: SparkSession, folder: str, column: str = "f2:c1") ->
 
     Only the named column is read: both filters reach the Parquet scan.
     """
-    newest = cl.scan_column(Tables(spark, folder).cells, column)
-    return words.word_count(newest.select(decode_utf8("value").alias("value")))
+    return words.table_word_count(Tables(spark, folder).cells, column)
