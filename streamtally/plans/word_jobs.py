@@ -79,7 +79,7 @@ def batch_distinct_words(spark: SparkSession, folder: str, topic: str = DEFAULT_
 
 
 def approx_distinct_words_per_batch(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Estimated distinct tokens per 2-second interval (HyperLogLog++)."""
+    """Estimated distinct tokens per 2-second interval (an HLL sketch per interval)."""
     return sketches.approx_distinct_words_per_batch(batched_text(spark, folder, topic))
 
 
