@@ -1,10 +1,11 @@
 """Estimates for streams too large to count exactly.
 
 Distinct words per batch use Spark's DataSketches HLL (``hll_sketch_agg``):
-partial sketches merge across tasks, so a batch's state never holds its words, and a small set is kept as an exact
-list of coupons, so small batches are counted exactly. Words enter the sketch
-as 64-bit hashes, because the sketch skips empty strings and the empty token is
-a word.
+partial sketches merge across tasks, so a batch's state never holds its
+words, and a small set is kept as an exact list of coupons, so small batches
+are counted exactly. Words enter the sketch as 64-bit hashes, because the
+sketch skips empty strings and the empty token is a word.
+
 Length quantiles use Spark's mergeable quantile summaries
 (``percentile_approx``). Heavy hitters are counted exactly with partial
 aggregation and filtered against the token total, which meets any error bound.
