@@ -40,3 +40,11 @@ def render_value(b) -> Column:
     v = as_col(b)
     return F.when(v.isNull(), F.lit(None).cast("string")).when(
         is_long_bytes(v), F.conv(F.hex(v), 16, -10)).otherwise(_signed_byte_list(v))
+
+
+def checked_add(a, b) -> Column:
+    """``a + b`` for counters; fails the job on 64-bit overflow in any ANSI mode."""
+    x, y = as_col(a), as_col(b)
+    total = F.try_add(x, y)
+    return F.when(x.isNotNull() & y.isNotNull() & total.isNull(),
+                  F.raise_error(F.lit("counter overflow")).cast("long")).otherwise(total)

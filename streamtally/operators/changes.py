@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
-from ..functions import bytes_to_long, epoch_micros, epoch_millis, is_long_bytes, long_to_bytes, utf8_bytes
+from ..functions import bytes_to_long, checked_add, epoch_micros, epoch_millis, is_long_bytes, long_to_bytes, utf8_bytes
 from ..schemas import CELL_FAMILIES, CELLS
 from .cells import CELL_COLUMNS, COLUMN_KEY, distinct_cells, newest_cells
 from .common import catalog, empty_frame, read_if_present
@@ -170,7 +170,7 @@ def increment_counts(base: DataFrame, counts: DataFrame, version: int,
     return joined.select(
         *COLUMN_KEY,
         F.when(touched, F.lit(version).cast("long")).otherwise(F.col("version")).alias("version"),
-        F.when(touched, long_to_bytes(counter_value("value") + F.col("_delta")))
+        F.when(touched, long_to_bytes(checked_add(counter_value("value"), F.col("_delta"))))
         .otherwise(F.col("value")).alias("value"))
 
 

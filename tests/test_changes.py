@@ -146,3 +146,14 @@ def test_merge_orders_by_time_then_id(spark, families):
     assert dict((r.change_id, r.reason) for r in rejected.collect()) == {
         4: "not_a_counter", 6: "bad_op", 7: "empty_row_key", 8: "undeclared_family",
         9: "missing_value", 10: "missing_delta"}
+
+
+def test_overflow_fails_without_ansi(spark):
+    table = spark.createDataFrame([(b"w", "f1", b"c1", 1, long8((1 << 63) - 1))], CELLS)
+    counts = spark.createDataFrame([("w", 1)], "word string, n bigint")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="overflow"):
+            ch.increment_counts(table, counts, 2).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
