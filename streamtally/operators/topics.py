@@ -223,16 +223,18 @@ first_bad_utf8 = F.pandas_udf(_first_bad_utf8, T.IntegerType())
 def invalid_utf8_fields(records: DataFrame) -> DataFrame:
     """Records whose key or value bytes are not well-formed UTF-8.
 
-    Spark's validity check filters first; only the ill-formed values (a small
-    share) go to the vectorized helper that finds the first bad byte.
+    Spark's validity check filters each field first; only the ill-formed
+    values (a small share) go to the vectorized helper that finds the first
+    bad byte.
     """
-    fields = records.select(*PARTITION_KEY, "offset", F.explode(F.array(
-        F.struct(F.lit("key").alias("field"), F.col("key").alias("data")),
-        F.struct(F.lit("value").alias("field"), F.col("value").alias("data")))).alias("_f"))
-    bad = fields.select(*PARTITION_KEY, "offset", "_f.field", "_f.data").where(
-        F.col("data").isNotNull() & ~F.is_valid_utf8(F.col("data").cast("string")))
-    return bad.select(*PARTITION_KEY, "offset", "field", F.length("data").cast("int").alias("bytes"),
-                      first_bad_utf8("data").alias("bad_at"))
+    def bad(field: str) -> DataFrame:
+        data = F.col(field)
+        return (records.where(data.isNotNull() & ~F.is_valid_utf8(data.cast("string")))
+                .select(*PARTITION_KEY, "offset", F.lit(field).alias("field"), data.alias("data")))
+
+    both = bad("key").unionByName(bad("value"))
+    return both.select(*PARTITION_KEY, "offset", "field", F.length("data").cast("int").alias("bytes"),
+                       first_bad_utf8("data").alias("bad_at"))
 
 
 def batch_throughput(records: DataFrame) -> DataFrame:
