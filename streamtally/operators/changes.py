@@ -186,6 +186,15 @@ def clean_families(cells: DataFrame, only_families: list[str]) -> DataFrame:
     return distinct_cells(cells).where(~F.col("family").isin(list(only_families)))
 
 
+def clean_table(cells: DataFrame, only_families: list[str] | None = None) -> DataFrame:
+    """The cells left by the cleaner: none by default, since every family,
+    declared or not, is emptied; with ``only_families``, the distinct cells of
+    the other families. The table itself and its declared families stay."""
+    if only_families is None:
+        return cells.select(*CELL_COLUMNS).where(F.lit(False))
+    return clean_families(cells, only_families)
+
+
 def clean_table_summary(cells: DataFrame, families: DataFrame) -> DataFrame:
     """Per family declared or present: declared, cells before, and 0 after."""
     before = cells.groupBy("family").agg(F.count(F.lit(1)).alias("cells_before"))

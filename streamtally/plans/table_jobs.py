@@ -85,7 +85,7 @@ def clean_table(spark: SparkSession, folder: str) -> DataFrame:
     table = f"{new_work_dir(spark, 'clean_table')}/table"
     families = ch.ensure_table(spark, table, t.cell_families)
     summary = ch.clean_table_summary(t.cells, families)
-    ch.write_cells(t.cells.limit(0), table, families)
+    ch.write_cells(ch.clean_table(t.cells), table, families)
     return summary
 
 

@@ -103,6 +103,8 @@ def test_clean_families(spark, f6):
     left = ch.clean_families(f6, ["f1"]).collect()
     assert [(bytes(r.row_key), r.family) for r in left] == [(b"a", "f2")]
     assert ch.clean_families(f6, ["f1", "f2"]).count() == 0
+    assert ch.clean_table(f6).count() == 0
+    assert ch.clean_table(f6, ["f1"]).count() == 1
 
 
 def test_ensure_table_rules(spark, families, tmp_path):

@@ -29,7 +29,10 @@ def test_cleaned_table_keeps_families(spark, tmp_path):
     families = ch.ensure_table(spark, path, t.cell_families)
     ch.write_cells(ch.load_cells(t.cells, families), path, families)
     assert ch.read_cells(spark, path).count() > 0
-    ch.write_cells(ch.read_cells(spark, path).limit(0), path, families)
+    cleaned = f"{path}-cleaned"
+    ch.ensure_table(spark, cleaned, families)
+    ch.write_cells(ch.clean_table(ch.read_cells(spark, path)), cleaned, families)
+    path = cleaned
     assert ch.read_cells(spark, path).count() == 0
     reopened = ch.ensure_table(spark, path, None)
     assert sorted(r.family for r in reopened.collect()) == sorted(r.family for r in t.cell_families.collect())
