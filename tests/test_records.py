@@ -48,3 +48,10 @@ def test_folder_topic_sink(spark, tmp_path):
                  key=lambda m: (m[1], m[2] or ""))
     assert got == [("lines", "k", None), ("lines", "k", "hello"),
                    ("lines", "timestamp:1704067200000", "hello"), ("lines", "timestamp:1704067201000", None)]
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    from streamtally.__main__ import find_job, main
+    out = str(tmp_path / "out")
+    main(["topic_offset_bounds", data_dir("sf0.001"), out])
+    assert spark.read.parquet(out).count() == find_job("topic_offset_bounds")(spark, data_dir("sf0.001")).count()
