@@ -1,6 +1,6 @@
 """Run one named job and write its result as Parquet.
 
-    spark-submit --py-files streamtally.zip -m streamtally word_count s3://landed s3://out/word_count
+    spark-submit --py-files streamtally.zip streamtally/__main__.py word_count s3://landed s3://out/wc
 
 or ``python -m streamtally JOB FOLDER OUTPUT`` with PySpark installed. FOLDER
 holds the landed ``<table>.parquet`` files; ``spark.checkpoint.dir`` must name
@@ -13,7 +13,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from .plans import stream_jobs, table_jobs, topic_jobs, word_jobs
+from streamtally.plans import stream_jobs, table_jobs, topic_jobs, word_jobs
 
 JOB_MODULES = (stream_jobs, topic_jobs, word_jobs, table_jobs)
 
