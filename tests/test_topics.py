@@ -88,3 +88,13 @@ def test_stamped_keys(spark, catalog):
     assert got == [(0, 1772409600000), (1, -5), (7, 1772409500000)]
     late = sorted(r.offset for r in top.late_messages(recs).collect())
     assert late == [1, 7]
+
+
+def test_first_ill_formed_byte(spark, catalog):
+    # Ill-formed byte strings made up for the test: truncated, surrogate, overlong, too large.
+    values = [b"ab\xff", b"\xe2\x82x", b"a\xed\xa0\x80", b"ok \xc0\xaf", b"\xf4\x90\x80\x80", b"fine", None, b"tail\xf0\x9f\x98"]
+    rows = [("t", 0, i, T0, b"\xfe" if i == 5 else None, v) for i, v in enumerate(values)]
+    recs = rec.declared_records(spark.createDataFrame(rows, MESSAGES), catalog)
+    got = sorted((r.offset, r.field, r.bytes, r.bad_at) for r in top.invalid_utf8_fields(recs).collect())
+    assert got == [(0, "value", 3, 2), (1, "value", 3, 0), (2, "value", 4, 1), (3, "value", 5, 3),
+                   (4, "value", 4, 0), (5, "key", 1, 0), (7, "value", 7, 4)]
