@@ -180,8 +180,10 @@ def row_first_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def dump_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Readable export of every distinct cell; the lines are also written as text."""
-    dumped = reports.dump_cells(_cells(spark, folder))
-    dumped.select("line").write.mode("overwrite").text(f"{new_work_dir(spark, 'dump_cells')}/lines")
+    work = new_work_dir(spark, "dump_cells")
+    reports.dump_cells(_cells(spark, folder)).write.mode("overwrite").parquet(f"{work}/dump")
+    dumped = spark.read.parquet(f"{work}/dump")
+    dumped.select("line").write.mode("overwrite").text(f"{work}/lines")
     return dumped
 
 

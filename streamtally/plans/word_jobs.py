@@ -51,9 +51,10 @@ def print_counts(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -
 
     The lines are also written as a text export, one folder per style.
     """
-    lines = reports.count_lines(word_count(spark, folder, topic))
-    out = f"{new_work_dir(spark, 'print_counts')}/lines"
-    lines.select("style", "line").write.mode("overwrite").partitionBy("style").text(out)
+    work = new_work_dir(spark, "print_counts")
+    reports.count_lines(word_count(spark, folder, topic)).write.mode("overwrite").parquet(f"{work}/lines")
+    lines = spark.read.parquet(f"{work}/lines")
+    lines.select("style", "line").write.mode("overwrite").partitionBy("style").text(f"{work}/text")
     return lines
 
 
