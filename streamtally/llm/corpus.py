@@ -37,12 +37,15 @@ def examples(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFra
     chosen identifiers are few by construction, which is why they can be broadcast. ``weight``
     is how many labelled documents each chosen one stands for.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    order = Window.partitionBy("label").orderBy("at", "doc_id")
     known = (labels.where("doc_id IS NOT NULL AND label IS NOT NULL")
-             .groupBy("doc_id").agg(F.max("label").alias("label")))
-    sizes = known.groupBy("label").agg((F.greatest(F.count("*"), F.lit(per_class)) / per_class).alias("weight"))
-    chosen = (known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class)
-              .join(sizes, "label").select("doc_id", "label", "weight"))
+             .groupBy("doc_id").agg(F.max("label").alias("label")).withColumn("at", F.xxhash64("doc_id")))
+    sizes = known.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    # Four times as many low hashes as needed go to the ranking, not the whole class.
+    low = F.col("at") / 2.0**64 + 0.5 < 4.0 * per_class / F.col("n")
+    chosen = (known.join(F.broadcast(sizes), "label").where(low)
+              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class)
+              .select("doc_id", "label", (F.greatest("n", F.lit(per_class)) / per_class).alias("weight")))
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
