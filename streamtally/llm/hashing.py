@@ -83,11 +83,11 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray, lower: bool) -> tuple[np
     return span_hashes(_LOWER[data] if lower else data, start, end), rows
 
 
-def row_slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """First and last row (exclusive) of slices of about ``SLICE_BYTES``; a longer text is one by itself."""
+def row_slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """First and last row (exclusive) of slices of at most ``size`` bytes; a longer text is one by itself."""
     row = 0
     while row < len(offsets) - 1:
-        last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
+        last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1)
         yield row, last
         row = last
 

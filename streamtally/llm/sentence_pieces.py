@@ -7,6 +7,7 @@ no piece of the model spans two words, each distinct word of a batch is encoded
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -107,36 +108,37 @@ class Pieces:
     by_word: bool
     prefix: str
 
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and where each text's ids start, with their number at the end."""
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all texts; where each text's ids start, with their number at the end; which texts they decode to."""
         own = Tokenizer.from_str(self.pipeline)
         if not self.by_word:
-            return _joined([e.ids for e in own.encode_batch_fast([t or "" for t in column.to_pylist()], add_special_tokens=False)])
+            texts = [t or "" for t in column.to_pylist()]
+            lists = [e.ids for e in own.encode_batch_fast(texts, add_special_tokens=False)]
+            back = own.decode_batch(lists, skip_special_tokens=False)
+            return *_joined(lists), np.array([t == b for t, b in zip(texts, back)], dtype=bool)
         own.normalizer = normalizers.Replace(" ", SPACE)
         data, offsets = text_buffers(column)
-        hashes, counts, where = [], [], []
+        hashes, where, counts = [np.zeros(0, np.uint64)], [np.zeros((0, 3), np.int64)], [np.zeros(0, np.int64)]
         for row, last in row_slices(offsets):
             cut = offsets[row : last + 1] - offsets[row]
             part = data[offsets[row] : offsets[last]]
             start, first = _word_starts(part, cut)
-            end = np.append(start[1:], len(part))
+            end = np.append(start[1:], len(part))[: len(start)]
             hashes.append(span_hashes(part, start, end) ^ first.astype(np.uint64))
-            counts.append(np.diff(np.searchsorted(start, cut)))
             where.append(np.stack([start + offsets[row], end + offsets[row], first], axis=1))
-        if not hashes or not sum(map(len, hashes)):
-            return np.zeros(0, np.int32), np.zeros(len(column) + 1, np.int64)
+            counts.append(np.diff(np.searchsorted(start, cut)))
+        rows = np.append(0, np.cumsum(np.concatenate(counts)))
         _, example, word = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-        raw, spans = data.tobytes(), np.concatenate(where)[example].tolist()
-        words = [(self.prefix if first else "") + raw[a:b].decode() for a, b, first in spans]
-        ids, starts = _joined([e.ids for e in own.encode_batch_fast(words, add_special_tokens=False)])
-        # Lay the words' ids out in text order.
+        words = [(self.prefix if first else "") + data[a:b].tobytes().decode() for a, b, first in np.concatenate(where)[example].tolist()]
+        lists = [e.ids for e in own.encode_batch_fast(words, add_special_tokens=False)]
+        # The decoder drops the prefix of whatever it is given.
+        wrong = np.array([w[len(self.prefix):] != b for w, b in zip(words, own.decode_batch(lists, skip_special_tokens=False))], dtype=np.int64)
+        ids, starts = _joined(lists)
         size = np.diff(starts)[word]
-        ends = np.cumsum(size)
-        place = np.arange(ends[-1]) + np.repeat(starts[word] - (ends - size), size)
-        return ids[place], np.append(0, ends)[np.append(0, np.cumsum(np.concatenate(counts)))]
-
-    def decode(self, ids: list[list[int]]) -> list[str]:
-        return Tokenizer.from_str(self.pipeline).decode_batch(ids, skip_special_tokens=False)
+        ends = np.append(0, np.cumsum(size))
+        place = np.arange(ends[-1]) + np.repeat(starts[word] - ends[:-1], size)
+        failures = np.append(0, np.cumsum(wrong[word]))
+        return ids[place], ends[rows], np.diff(failures[rows]) == 0
 
 
 def _joined(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -173,28 +175,29 @@ def load(path: str) -> Pieces:
     by_word = not normalizer.get(2) and not normalizer.get(4, 1) and not any(SPACE in p.lstrip(SPACE) for p in names)
     pieces = Pieces(tokenizer(model).to_str(), by_word, " " if normalizer.get(3, 1) else "")
     probes = PROBES + [name.replace(SPACE, " ") for name in names]
-    ids, starts = pieces.encode(pa.array(probes))
+    ids, starts, _ = pieces.encode(pa.array(probes))
     for k, wanted in enumerate(original.encode(probes, num_threads=1)):
         if (found := ids[starts[k] : starts[k + 1]].tolist()) != wanted:
             raise ValueError(f"{path}: {probes[k]!r} is encoded as {found}, not {wanted}")
     return pieces
 
 
-def encoded(text: Column, pieces: Pieces, batch: int = 512) -> Column:
+def encoded(text: Column, pieces: Pieces, threads: int = 2, size: int = 8 << 20) -> Column:
     """A struct of ``ids`` (array of int) and ``same``, whether they decode to the text itself.
 
     A null text has null ``same`` and no ids; an empty one has no ids and decodes to itself.
+    Texts are encoded in batches of about ``size`` bytes on ``threads`` threads per task.
     """
     @F.arrow_udf("ids array<int>, same boolean")
     def encode(column: pa.Array) -> pa.Array:
-        ids, starts = pieces.encode(column)
-        same = []
-        for row in range(0, len(column), batch):
-            texts = column.slice(row, batch).to_pylist()
-            back = pieces.decode([ids[starts[k] : starts[k + 1]].tolist() for k in range(row, row + len(texts))])
-            same += [None if t is None else t == b for t, b in zip(texts, back)]
-        lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids))
-        return pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], ["ids", "same"])
+        os.environ["RAYON_NUM_THREADS"] = str(threads)
+        parts = [pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("same", pa.bool_())]))]
+        for row, last in row_slices(text_buffers(column)[1], size):
+            texts = column.slice(row, last - row)
+            ids, starts, same = pieces.encode(texts)
+            lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids))
+            parts.append(pa.StructArray.from_arrays([lists, pa.array(same, mask=texts.is_null().to_numpy(zero_copy_only=False))], ["ids", "same"]))
+        return pa.concat_arrays(parts)
 
     return encode(text)
 
@@ -204,6 +207,7 @@ def decoded(ids: Column, pieces: Pieces) -> Column:
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
         lists = column.to_pylist()
-        return pa.array([None if x is None else t for x, t in zip(lists, pieces.decode([x or [] for x in lists]))], pa.string())
+        back = Tokenizer.from_str(pieces.pipeline).decode_batch([x or [] for x in lists], skip_special_tokens=False)
+        return pa.array([None if x is None else t for x, t in zip(lists, back)], pa.string())
 
     return decode(ids)
