@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from . import exact_dedup, language_id, mixing, quality, quality_rules, sentence_pieces, toxicity
+from . import exact_dedup, language_id, mixing, near_dedup, quality, quality_rules, sentence_pieces, toxicity
 from .corpus import fold, read
 
 
@@ -73,3 +73,8 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = sentence_pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return (read(spark, folder, "documents").select("doc_id", sentence_pieces.encoded(F.col("text"), pieces).alias("found"))
             .select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"), "found.ids", F.col("found.same").alias("round_trip")))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the component of near duplicates that it belongs to."""
+    return near_dedup.near_duplicates(read(spark, folder, "documents"))
