@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from . import exact_dedup, language_id, mixing, near_dedup, quality, quality_rules, sentence_pieces, toxicity
+from . import exact_dedup, language_id, mixing, near_dedup, quality, quality_rules, sentence_pieces, substring_dedup, toxicity
 from .corpus import fold, read
 
 
@@ -78,3 +78,9 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the component of near duplicates that it belongs to."""
     return near_dedup.near_duplicates(read(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document an earlier one holds already, and the digest of what is left."""
+    left = substring_dedup.without_repeats(read(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
