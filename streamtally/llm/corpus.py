@@ -24,9 +24,23 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` as a table in the shared folder, so that later jobs read it and never recompute it."""
-    path = new_work_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return Workspace(df.sparkSession, job).write(df, "table")
+
+
+class Workspace:
+    """Intermediate tables of one run, in a fresh folder of the shared folder."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.path = spark, new_work_dir(spark, job)
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
+
+    def remove(self, name: str) -> None:
+        """Delete a table that this run wrote and nothing reads any more."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def examples(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from . import exact_dedup, language_id, mixing, near_dedup, quality, quality_rules, sentence_pieces, substring_dedup, toxicity
+from . import exact_dedup, language_id, language_model, mixing, near_dedup, quality, quality_rules, sentence_pieces, substring_dedup, toxicity
 from .corpus import fold, read
 
 
@@ -84,3 +84,12 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document an earlier one holds already, and the digest of what is left."""
     left = substring_dedup.without_repeats(read(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def documents_by_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document's text is under a model learned from four folds in five."""
+    documents = read(spark, folder, "documents")
+    held_out = fold(F.col("doc_id"), 5) == 1
+    model = language_model.train(documents.where(~held_out))
+    return (documents.select("doc_id", held_out.alias("held_out"), language_model.scored(F.col("text"), model).alias("s"))
+            .select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score"))
