@@ -118,27 +118,34 @@ class Pieces:
             return *_joined(lists), np.array([t == b for t, b in zip(texts, back)], dtype=bool)
         own.normalizer = normalizers.Replace(" ", SPACE)
         data, offsets = text_buffers(column)
-        hashes, where, counts = [np.zeros(0, np.uint64)], [np.zeros((0, 3), np.int64)], [np.zeros(0, np.int64)]
+        # The words met so far by their hashes, in order: where their ids lie in the pool, and whether decoding them fails.
+        known, place, size, wrong = (np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64))
+        pool, ids, counts, failures = np.zeros(0, np.int32), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
         for row, last in row_slices(offsets):
             cut = offsets[row : last + 1] - offsets[row]
             part = data[offsets[row] : offsets[last]]
             start, first = _word_starts(part, cut)
             end = np.append(start[1:], len(part))[: len(start)]
-            hashes.append(span_hashes(part, start, end) ^ first.astype(np.uint64))
-            where.append(np.stack([start + offsets[row], end + offsets[row], first], axis=1))
-            counts.append(np.diff(np.searchsorted(start, cut)))
-        rows = np.append(0, np.cumsum(np.concatenate(counts)))
-        _, example, word = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-        words = [(self.prefix if first else "") + data[a:b].tobytes().decode() for a, b, first in np.concatenate(where)[example].tolist()]
-        lists = [e.ids for e in own.encode_batch_fast(words, add_special_tokens=False)]
-        # The decoder drops the prefix of whatever it is given.
-        wrong = np.array([w[len(self.prefix):] != b for w, b in zip(words, own.decode_batch(lists, skip_special_tokens=False))], dtype=np.int64)
-        ids, starts = _joined(lists)
-        size = np.diff(starts)[word]
-        ends = np.append(0, np.cumsum(size))
-        place = np.arange(ends[-1]) + np.repeat(starts[word] - ends[:-1], size)
-        failures = np.append(0, np.cumsum(wrong[word]))
-        return ids[place], ends[rows], np.diff(failures[rows]) == 0
+            distinct, example, word = np.unique(span_hashes(part, start, end) ^ first.astype(np.uint64), return_index=True, return_inverse=True)
+            new = ~np.isin(distinct, known, assume_unique=True)
+            at, raw = example[new], part.tobytes()
+            words = [(self.prefix if f else "") + raw[a:b].decode() for a, b, f in zip(start[at].tolist(), end[at].tolist(), first[at].tolist())]
+            lists = [e.ids for e in own.encode_batch_fast(words, add_special_tokens=False)]
+            # The decoder drops the prefix of whatever it is given.
+            bad = [w[len(self.prefix):] != b for w, b in zip(words, own.decode_batch(lists, skip_special_tokens=False))]
+            more, starts = _joined(lists)
+            order = np.argsort(known := np.append(known, distinct[new]))
+            known, place = known[order], np.append(place, starts[:-1] + len(pool))[order]
+            size, wrong = np.append(size, np.diff(starts))[order], np.append(wrong, np.array(bad, np.int64))[order]
+            pool = np.append(pool, more)
+            # Lay the words' ids out in text order.
+            word = np.searchsorted(known, distinct)[word]
+            ends = np.append(0, np.cumsum(size[word]))
+            ids.append(pool[np.arange(ends[-1]) + np.repeat(place[word] - ends[:-1], size[word])])
+            rows = np.searchsorted(start, cut)
+            counts.append(np.diff(ends[rows]))
+            failures.append(np.diff(np.append(0, np.cumsum(wrong[word]))[rows]))
+        return np.concatenate(ids), np.cumsum(np.concatenate(counts)), np.concatenate(failures) == 0
 
 
 def _joined(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -182,22 +189,18 @@ def load(path: str) -> Pieces:
     return pieces
 
 
-def encoded(text: Column, pieces: Pieces, threads: int = 2, size: int = 8 << 20) -> Column:
+def encoded(text: Column, pieces: Pieces, threads: int = 2) -> Column:
     """A struct of ``ids`` (array of int) and ``same``, whether they decode to the text itself.
 
     A null text has null ``same`` and no ids; an empty one has no ids and decodes to itself.
-    Texts are encoded in batches of about ``size`` bytes on ``threads`` threads per task.
+    Batches are encoded on ``threads`` threads per task.
     """
     @F.arrow_udf("ids array<int>, same boolean")
     def encode(column: pa.Array) -> pa.Array:
         os.environ["RAYON_NUM_THREADS"] = str(threads)
-        parts = [pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("same", pa.bool_())]))]
-        for row, last in row_slices(text_buffers(column)[1], size):
-            texts = column.slice(row, last - row)
-            ids, starts, same = pieces.encode(texts)
-            lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids))
-            parts.append(pa.StructArray.from_arrays([lists, pa.array(same, mask=texts.is_null().to_numpy(zero_copy_only=False))], ["ids", "same"]))
-        return pa.concat_arrays(parts)
+        ids, starts, same = pieces.encode(column)
+        lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids))
+        return pa.StructArray.from_arrays([lists, pa.array(same, mask=column.is_null().to_numpy(zero_copy_only=False))], ["ids", "same"])
 
     return encode(text)
 
