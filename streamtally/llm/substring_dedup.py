@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from .corpus import written
+from .corpus import Workspace
 from .hashing import slices, text_buffers, windows
 
 WINDOW = 13
@@ -73,23 +73,22 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     keeps its passage even if it repeats it. Words are split at ASCII white space, and the kept
     ones are joined by a space. Null counts as empty, and a null ``doc_id`` comes after all others.
     """
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc"), "text")
-    # Dealt once by document, for all joins with what was found about the documents.
-    dealt = texts.repartition(parts, "doc")
+    # Dealt by document once in a job, for all joins with what was found about the documents.
+    dealt = texts.repartition(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc")
+    space = Workspace(documents.sparkSession, "substring-dedup")
     steps, found = lengths(window), None
     for k, length in enumerate(steps):
         rows = texts if found is None else dealt.join(found, "doc", "left")
         runs = _runs(rows, length, window, steps[k - 1] if k else None)
         if length < window:
-            runs = written(runs, "substring-dedup")
+            runs = space.write(runs, f"runs{length}")
         holders = runs.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("run", "first")
-        alive = runs.join(holders, "run")
-        if length == window:
-            alive = alive.where("first < doc")
+        alive = runs.join(holders, "run").where("first < doc" if length == window else "true")
         found = alive.groupBy("doc").agg(F.collect_list("run").alias("found"))
         if length < window:
-            found = written(found, "substring-dedup")
+            found = space.write(found, f"found{length}")
+            space.remove(f"runs{length}")
 
     @F.arrow_udf("n_words bigint, n_removed bigint, kept_text string")
     def cut(text: pa.Array, repeated: pa.Array) -> pa.Array:
