@@ -28,7 +28,7 @@ TYPES_PER_SEGMENT = 250_000
 class Settings:
     """Highest ``order`` of n-grams, the ``discount`` on their counts, and the least count of those of two words or more."""
 
-    order: int = 3
+    order: int = 2
     discount: float = 0.75
     least_count: int = 2
 
