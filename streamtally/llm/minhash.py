@@ -37,6 +37,11 @@ def shingle_sets(hashes: np.ndarray, rows: np.ndarray, size: int):
             yield windows(hashes[start:end], int(end - start)) + np.uint64(end - start) if end > start else runs[:0]
 
 
+def set_name(shingles: np.ndarray) -> bytes:
+    """16 bytes that are equal for equal sets, and for others only by a chance of about 2**-128."""
+    return np.array([mix(shingles).sum(), mix(~shingles).sum()], dtype=np.uint64).tobytes()
+
+
 def multipliers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """The factors and addends of ``count`` universal hash functions on 64-bit values."""
     draw = np.random.default_rng(5).integers(0, 1 << 64, (2, count), dtype=np.uint64)
@@ -66,7 +71,7 @@ def signatures(text: Column, s: Settings) -> Column:
         for _, hashes, rows in slices(column, lower=True):
             for shingles in shingle_sets(hashes, rows, s.shingle):
                 n.append(len(shingles))
-                ids.append(np.array([mix(shingles).sum(), mix(shingles ^ factor[0]).sum()], dtype=np.uint64).tobytes())
+                ids.append(set_name(shingles))
                 if not len(shingles):
                     found.append(b"")
                     bands.append([])

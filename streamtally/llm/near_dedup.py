@@ -18,19 +18,19 @@ from pyspark.sql import Column, DataFrame, functions as F
 from .components import components
 from .corpus import written
 from .hashing import slices
-from .minhash import Settings, shingle_sets, signatures
+from .minhash import Settings, set_name, shingle_sets, signatures
 
 BLOCK = 4096
 
 
-def _sets(text: Column, s: Settings) -> Column:
-    """The sorted distinct shingles of each text, 8 bytes each."""
+def _sets(text: Column, set_id: Column, s: Settings) -> Column:
+    """The sorted distinct shingles of each text, 8 bytes each; null if they are not the set ``set_id``."""
     @F.arrow_udf("binary")
-    def collect(column: pa.Array) -> pa.Array:
-        return pa.array([x.tobytes() for _, hashes, rows in slices(column, lower=True)
-                         for x in shingle_sets(hashes, rows, s.shingle)], pa.binary())
+    def collect(column: pa.Array, wanted: pa.Array) -> pa.Array:
+        found = (x for _, hashes, rows in slices(column, lower=True) for x in shingle_sets(hashes, rows, s.shingle))
+        return pa.array([x.tobytes() if set_name(x) == own else None for x, own in zip(found, wanted.to_pylist())], pa.binary())
 
-    return collect(text)
+    return collect(text, set_id)
 
 
 def _linked(node: np.ndarray, least: np.ndarray, shingles: list[np.ndarray], s: Settings) -> np.ndarray:
@@ -92,9 +92,8 @@ def near_duplicates(documents: DataFrame, settings: Settings = Settings()) -> Da
     # The full sets of the nodes that met any other, from one document of each.
     wanted = nodes.drop("bands").join(met.select("node").distinct(), "node", "left_semi")
     texts = documents.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("first_doc")))
-    sets = written(texts.select("node", "set_id", "minima", "text").withColumn("own", signatures(F.col("text"), s)["set_id"])
-                   .where("own = set_id").withColumn("shingles", _sets(F.col("text"), s))
-                   .dropDuplicates(["node"]).select("node", "minima", "shingles"), "near-dedup")
+    sets = written(texts.select("node", "minima", _sets(F.col("text"), F.col("set_id"), s).alias("shingles"))
+                   .where("shingles IS NOT NULL").dropDuplicates(["node"]), "near-dedup")
 
     sizes = met.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     blocked = met.join(sizes, "pivot").withColumn("block", F.pmod(F.xxhash64("node", "pivot"), F.col("blocks")))
