@@ -132,11 +132,11 @@ def _built(counts: DataFrame, order: int, model: Model, folder: str, s: Settings
         parent, word, n = parent[order_], word[order_], n[order_]
         parts = trie.encode(parent, parents) | {"word": word, "n": n}
         if order > 1:
-            # Both are kept in 8 bits: shares in eighths of an octave, what is left over in 255ths.
+            # Both are kept in 8 bits, as eighths of an octave below 1.
             share = (n - s.discount) / above.parts["n"][parent]
             left = 1 - np.bincount(parent, weights=share, minlength=parents)
-            parts |= {"share": np.clip(np.rint(-8 * np.log2(share)), 0, 255).astype(np.uint8),
-                      "left": np.clip(np.rint(255 * left), 1, 255).astype(np.uint8)}
+            parts |= {name: np.clip(np.rint(-8 * np.log2(np.maximum(x, 1e-12))), 0, 255).astype(np.uint8)
+                      for name, x in (("share", share), ("left", left))}
         if order == s.order > 1:
             del parts["n"]
         return pa.table({"segment": [own], "saved": [trie.save(folder, parts)]})
@@ -181,8 +181,7 @@ def scored(text: Column, model: Model) -> Column:
                     context = np.append(-1, above[1][:-1])
                     context[1:][texts[1:] != texts[:-1]] = -1
                     share = np.where(index >= 0, np.exp2(-_gathered(levels[order], "share", segment, index) / 8), 0)
-                    left = _gathered(levels[order], "left", segment, context) / 255
-                    chance = np.where(context >= 0, share + np.where(left > 0, left, 1) * chance, chance)
+                    chance = share + np.exp2(-_gathered(levels[order], "left", segment, context) / 8) * chance
                 above = segment, index
             rows = int(texts[-1]) + 1
             found.append(np.stack([np.bincount(texts, w, rows) for w in (np.ones(len(texts)), n > 0, np.log10(base), np.log10(chance))]))
