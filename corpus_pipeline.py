@@ -15,6 +15,12 @@ from streamtally.llm import exact_dedup, language_id, mixing, near_dedup, querie
 from streamtally.llm.corpus import Workspace, read
 
 
+def _text_batches(spark: SparkSession, rows: int) -> None:
+    """How many texts the stage's Python functions get at once. Fewer need less memory; more let
+    the encoder meet more words again."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def _those(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``kept``; null is an identifier like others."""
     kept = kept.select(F.col("doc_id").alias("_kept")).distinct()
@@ -23,6 +29,7 @@ def _those(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: no text, or no letter in it."""
+    _text_batches(spark, 1000)
     model = language_id.train(docs, docs.select("doc_id", F.col("lang").alias("label")))
     return docs.where(language_id.identify(F.col("text"), model)["lang"] != language_id.UNKNOWN)
 
@@ -34,6 +41,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def dissimilar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    _text_batches(spark, 1000)
     return _those(docs, near_dedup.near_duplicates(docs).where("kept"))
 
 
@@ -44,6 +52,7 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encoded_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the piece ids of each text, and whether they decode to it."""
+    _text_batches(spark, 5000)
     pieces = sentence_pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     found = docs.withColumn("_found", sentence_pieces.encoded(F.col("text"), pieces))
     return found.select(*docs.columns, F.col("_found.ids").alias("piece_ids"), F.col("_found.same").alias("round_trip"))
