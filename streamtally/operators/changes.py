@@ -245,6 +245,10 @@ def _fold_sorted(batches):
     names = [f.name for f in _FOLD_SCHEMA.fields]
     key, state, rejected, limit = None, {}, [], 0
 
+    def frame(out):
+        # Objects, since columns of numbers and nulls would turn into doubles.
+        return pd.DataFrame({name: pd.Series([row[k] for row in out], dtype=object) for k, name in enumerate(names)})
+
     def flush(out):
         if key is None:
             return
@@ -277,10 +281,10 @@ def _fold_sorted(batches):
                 if not _LONG_MIN <= total <= _LONG_MAX:
                     raise OverflowError(f"counter overflow at change {int(change_id)}")
                 state[int(version)] = total.to_bytes(8, "big", signed=True)
-        yield pd.DataFrame(out, columns=names)
+        yield frame(out)
     out = []
     flush(out)
-    yield pd.DataFrame(out, columns=names)
+    yield frame(out)
 
 
 def merge_changes(loaded: DataFrame, changes: DataFrame, families: DataFrame,
@@ -310,6 +314,8 @@ def merge_changes(loaded: DataFrame, changes: DataFrame, families: DataFrame,
                .repartition(*COLUMN_KEY)
                .sortWithinPartitions(*COLUMN_KEY, F.col("at").asc_nulls_first(),
                                      F.col("change_id").asc_nulls_first()))
+    # Which numbers mean something follows from ``kind``; without nulls they reach pandas as exact integers.
+    ordered = ordered.withColumns({c: F.coalesce(c, F.lit(0).cast("long")) for c in ("change_id", "delta")}).drop("at")
     folded = ordered.mapInPandas(_fold_sorted, _FOLD_SCHEMA)
     if work_path is not None:
         folded.write.mode("overwrite").parquet(f"{work_path}/folded")

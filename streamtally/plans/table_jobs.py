@@ -93,7 +93,8 @@ def clean_families(spark: SparkSession, folder: str, only_families: tuple = ("f1
     """Empty only the listed families; write the table back with them empty."""
     kept = ch.clean_families(_cells(spark, folder), list(only_families))
     out = f"{new_work_dir(spark, 'clean_families')}/cells"
-    kept.write.mode("overwrite").partitionBy("family").parquet(out)
+    # The folders carry a name of their own: an empty family name cannot be one.
+    kept.withColumn("part", F.concat(F.lit("family "), "family")).write.mode("overwrite").partitionBy("part").parquet(out)
     return spark.read.schema(CELLS).parquet(out).select(*CELL_NAMES)
 
 

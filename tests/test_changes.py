@@ -1,6 +1,7 @@
 """The change-log merge against a literal re-implementation, and table changes
 on small hand-made tables."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -159,3 +160,24 @@ def test_overflow_fails_without_ansi(spark):
             ch.increment_counts(table, counts, 2).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_merge_is_exact_for_all_64_bit_numbers(spark):
+    big = (1 << 60) + 1
+    cells = spark.createDataFrame([(b"a", "f1", b"c1", big, big.to_bytes(8, "big")), (b"t", "f1", b"c1", big, b"text")], CELLS)
+    at = dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc)
+    changes = spark.createDataFrame(
+        [(big, "increment", b"a", "f1", b"c1", None, None, big, at), (big + 2, "increment", b"t", "f1", b"c1", None, None, 1, at),
+         (big + 4, "put", b"p", "f1", b"c1", big + 6, b"x", None, at)],
+        CHANGES)
+    families = spark.createDataFrame([("f1", 3)], "family string, max_versions int")
+    merged, rejected = ch.merge_changes(cells, changes, families)
+    stamp = int(at.timestamp() * 1000)
+    assert {(bytes(r.row_key), r.version, bytes(r.value)) for r in merged.collect()} == {
+        (b"a", big, big.to_bytes(8, "big")), (b"a", stamp, (2 * big).to_bytes(8, "big")), (b"t", big, b"text"), (b"p", big + 6, b"x")}
+    assert [tuple(r) for r in rejected.collect()] == [(big + 2, "not_a_counter")]
+
+
+def test_cleaned_families_keep_an_empty_family_name(spark, tmp_path):
+    spark.createDataFrame([(b"a", "", b"c", 1, b"x"), (b"a", "f1", b"c", 1, b"x")], CELLS).write.parquet(str(tmp_path / "cells.parquet"))
+    assert [r.family for r in table_jobs.clean_families(spark, str(tmp_path)).collect()] == [""]
