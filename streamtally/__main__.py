@@ -32,9 +32,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", help="job name, e.g. word_count or scan_family")
     parser.add_argument("folder", help="folder holding the landed <table>.parquet files")
     parser.add_argument("output", help="where to write the result as Parquet")
+    parser.add_argument("--work", help="folder of an earlier run of a stream or ingestion job, to go on from there")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"streamtally {args.job}").getOrCreate()
-    find_job(args.job)(spark, args.folder).write.mode("overwrite").parquet(args.output)
+    more = {"work": args.work} if args.work else {}
+    find_job(args.job)(spark, args.folder, **more).write.mode("overwrite").parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -19,7 +19,7 @@ def epoch_micros(ts) -> Column:
 def floor_div(c, n: int) -> Column:
     """Exact floor(c / n) for longs, without going through a double."""
     x = as_col(c)
-    return ((x - F.pmod(x, F.lit(n))) / F.lit(n)).cast("long")
+    return F.call_function("div", x - F.pmod(x, F.lit(n)), F.lit(n)).cast("long")
 
 
 def batch_of(ts, millis: int = BATCH_MILLIS) -> Column:

@@ -1,4 +1,4 @@
-"""Helpers shared by operators: checked broadcasts and global positions."""
+"""Helpers shared by operators: catalogs and global positions."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import StructType
 
-# Small sides derived from data are broadcast only up to this many rows;
-# beyond it they are joined by shuffle.
-BROADCAST_ROWS = 100_000
-
 
 def catalog(df: DataFrame) -> DataFrame:
     """A catalog table (topics, declared families) as a broadcast join side.
@@ -20,13 +16,6 @@ def catalog(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def with_global_position(df: DataFrame, order: list, work_path: str, name: str = "pos") -> DataFrame:
     """Add a 1-based position in ``order`` without moving all rows to one task.
 

@@ -31,7 +31,8 @@ def declared_records(messages: DataFrame, topics: DataFrame, topic: str | None =
     filter reaches the Parquet scan. Landed copies of a record are exact
     copies, so deduplicating the record key together with only the ``columns``
     a job reads (default: all) gives the same records while the shuffle
-    carries nothing else.
+    carries nothing else. ``columns`` may hold expressions, such as the length
+    of a payload whose content is not needed.
     """
     if topic is not None:
         messages = messages.where(F.col("topic") == F.lit(topic))
@@ -39,7 +40,7 @@ def declared_records(messages: DataFrame, topics: DataFrame, topic: str | None =
              .where((F.col("partition") >= 0) & (F.col("partition") < F.col("partitions")))
              .drop("partitions"))
     if columns is not None:
-        valid = valid.select(*RECORD_KEY, *[c for c in columns if c not in RECORD_KEY])
+        valid = valid.select(*RECORD_KEY, *[c for c in columns if not isinstance(c, str) or c not in RECORD_KEY])
     return valid.distinct()
 
 
@@ -85,7 +86,8 @@ def ingest_messages(messages: DataFrame, topics: DataFrame, records_path: str,
     """Land raw rows into the records table, partitioned by topic.
 
     New records are anti-joined with those already landed, so a rerun on the
-    same input appends nothing. Rejected rows go to the quarantine folder.
+    same input appends nothing. Rejected rows go whole to the quarantine folder,
+    with their reason, so that they can be repaired and landed again.
     """
     spark = messages.sparkSession
     fresh = ingestable_records(messages, topics)
@@ -93,5 +95,5 @@ def ingest_messages(messages: DataFrame, topics: DataFrame, records_path: str,
     if landed is not None:
         fresh = fresh.join(landed.select(*RECORD_KEY), RECORD_KEY, "left_anti")
     fresh.write.mode("append").partitionBy("topic").parquet(records_path)
-    (message_quarantine(messages, topics)
+    (rejection_reason(messages, topics).where(F.col("reason").isNotNull()).distinct()
      .write.mode("overwrite").parquet(quarantine_path))

@@ -13,7 +13,7 @@ aggregation and filtered against the token total, which meets any error bound.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions import split_tokens
 
@@ -42,11 +42,15 @@ def heavy_hitters(counts: DataFrame, share: float = 0.001) -> DataFrame:
             .select("word", F.col("n").alias("n_est")))
 
 
-def length_quantiles(records: DataFrame, text: str = "value", qs=(0.5, 0.9, 0.99)) -> DataFrame:
-    """``topic, q, tokens``: approximate quantiles of tokens per record per topic."""
-    lengths = records.select("topic", F.size(split_tokens(text)).alias("_len"))
-    agg = lengths.groupBy("topic").agg(
-        F.percentile_approx("_len", list(qs), QUANTILE_ACCURACY).alias("_qs"))
+def text_length(text) -> Column:
+    """Tokens of a text, as ``length_quantiles`` takes them."""
+    return F.size(split_tokens(text))
+
+
+def length_quantiles(records: DataFrame, length: str = "tokens", qs=(0.5, 0.9, 0.99)) -> DataFrame:
+    """``topic, q, tokens``: approximate quantiles of ``length`` per topic."""
+    agg = records.groupBy("topic").agg(
+        F.percentile_approx(length, list(qs), QUANTILE_ACCURACY).alias("_qs"))
     pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("_qs").alias("tokens"))
     return agg.select("topic", F.inline(pairs)).select(
         "topic", F.col("q").cast("double"), F.col("tokens").cast("long"))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
-from ..functions import batch_of, decode_utf8, epoch_millis, parse_stamp, token_count
-from .common import catalog, checked_broadcast
+from ..functions import batch_of, decode_utf8, epoch_millis, parse_stamp
+from .common import catalog
 
 PARTITION_KEY = ["topic", "partition"]
 
@@ -44,10 +44,9 @@ def read_bounded(records: DataFrame, max_read: int, partitions: list[int] | None
     before = F.coalesce(F.sum("_n").over(
         Window.partitionBy(*PARTITION_KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     # One row per chunk that holds part of the result: bounded by partitions x chunks.
-    needed = checked_broadcast(
+    needed = (
         sizes.withColumn("_before", before).where(F.col("_before") < F.lit(max_read))
-        .select(*key, "_before", (F.col("_before") + F.col("_n") <= F.lit(max_read)).alias("_whole")),
-        1_000_000)
+        .select(*key, "_before", (F.col("_before") + F.col("_n") <= F.lit(max_read)).alias("_whole")))
     kept = chunked.join(needed, key)
     whole = kept.where(F.col("_whole"))
     w = Window.partitionBy(*key).orderBy("offset")
@@ -67,8 +66,7 @@ def from_offsets(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after each partition's start; an out-of-range start skips the
     partition, and a partition without a start is read whole.
 
-    ``starts`` holds ``topic, partition, start`` (one row per partition: its
-    size is bounded by the number of partitions, checked before broadcasting).
+    ``starts`` holds ``topic, partition, start``, one row per partition.
     """
     bounds = offset_bounds(records).select(*PARTITION_KEY, "earliest", "latest")
     checked = (bounds.join(starts, PARTITION_KEY, "left")
@@ -76,7 +74,7 @@ def from_offsets(records: DataFrame, starts: DataFrame) -> DataFrame:
                        F.when(F.col("start").isNull(), F.col("earliest"))
                        .when((F.col("start") < F.col("earliest")) | (F.col("start") > F.col("latest")), F.lit(None))
                        .otherwise(F.col("start")).alias("_from")))
-    return (records.join(checked_broadcast(checked), PARTITION_KEY)
+    return (records.join(checked, PARTITION_KEY)
             .where(F.col("offset") >= F.col("_from")).drop("_from"))
 
 
@@ -94,11 +92,14 @@ def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def partition_skew(records: DataFrame, topics: DataFrame) -> DataFrame:
-    """Records, payload bytes and share of its topic for every declared partition."""
-    declared = topics.select("topic", F.explode(F.sequence(F.lit(0), F.col("partitions") - 1)).alias("partition"))
+    """Records, payload bytes and share of its topic for every declared partition.
+
+    ``records`` has the size of each payload in ``bytes``, null for a null payload.
+    """
+    declared = topics.where("partitions > 0").select("topic", F.explode(F.sequence(F.lit(0), F.col("partitions") - 1)).alias("partition"))
     declared = declared.where(F.col("partition").isNotNull()).select("topic", F.col("partition").cast("int"))
     stats = records.groupBy(*PARTITION_KEY).agg(
-        F.count(F.lit(1)).alias("records"), F.sum(F.coalesce(F.length("value"), F.lit(0))).alias("bytes"))
+        F.count(F.lit(1)).alias("records"), F.sum(F.coalesce("bytes", F.lit(0))).alias("bytes"))
     # One row per declared partition of the catalog.
     joined = catalog(declared).join(stats, PARTITION_KEY, "left").fillna(0, ["records", "bytes"])
     total = F.sum("records").over(Window.partitionBy("topic"))
@@ -238,10 +239,13 @@ def invalid_utf8_fields(records: DataFrame) -> DataFrame:
 
 
 def batch_throughput(records: DataFrame) -> DataFrame:
-    """Records, payload bytes, tokens and null payloads per topic and 2-second batch."""
-    return (records.select("topic", batch_of("ts").alias("batch_id"), "value")
+    """Records, payload bytes, tokens and null payloads per topic and 2-second batch.
+
+    ``records`` has ``bytes`` and ``tokens`` of each payload; both are null for a null payload.
+    """
+    return (records.select("topic", batch_of("ts").alias("batch_id"), "bytes", "tokens")
             .groupBy("topic", "batch_id").agg(
                 F.count(F.lit(1)).alias("records"),
-                F.sum(F.coalesce(F.length("value"), F.lit(0))).cast("long").alias("bytes"),
-                F.sum(token_count(decode_utf8("value"))).cast("long").alias("tokens"),
-                F.sum(F.col("value").isNull().cast("long")).alias("null_values")))
+                F.sum(F.coalesce("bytes", F.lit(0))).cast("long").alias("bytes"),
+                F.sum(F.coalesce("tokens", F.lit(0))).cast("long").alias("tokens"),
+                F.sum(F.col("bytes").isNull().cast("long")).alias("null_values")))

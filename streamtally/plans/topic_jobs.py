@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions import decode_utf8
+from ..functions import decode_utf8, token_count
 from ..operators import records as rec
 from ..operators import sketches, topics as top
 from ..schemas import RECORDS
@@ -20,15 +20,15 @@ def _declared(spark: SparkSession, folder: str, topic: str | None = None,
     return rec.declared_records(t.messages, t.topics, topic, columns)
 
 
-def ingest_messages(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_messages(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Land raw topic rows into a clean records table partitioned by topic.
 
     Rows of unknown topics, undeclared partitions or negative offsets go to a
-    quarantine; replayed copies are removed, and running the job again on the
-    same input adds nothing. Returns the records table.
+    quarantine; replayed copies are removed, and running the job again with the
+    same ``work`` folder adds only what is new. Returns the records table.
     """
     t = Tables(spark, folder)
-    work = new_work_dir(spark, "ingest_messages")
+    work = work or new_work_dir(spark, "ingest_messages")
     records_path, quarantine_path = f"{work}/records", f"{work}/quarantine"
     rec.ingest_messages(t.messages, t.topics, records_path, quarantine_path)
     return spark.read.schema(RECORDS).parquet(records_path).select(*RECORDS.fieldNames())
@@ -125,7 +125,7 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
 def partition_skew(spark: SparkSession, folder: str) -> DataFrame:
     """Records, bytes and share of its topic for every declared partition."""
     t = Tables(spark, folder)
-    return top.partition_skew(rec.declared_records(t.messages, t.topics, columns=("value",)), t.topics)
+    return top.partition_skew(rec.declared_records(t.messages, t.topics, columns=(F.length("value").alias("bytes"),)), t.topics)
 
 
 def hot_keys(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
@@ -170,10 +170,10 @@ def invalid_utf8_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Records, bytes, tokens and null payloads per topic and 2-second batch."""
-    return top.batch_throughput(_declared(spark, folder, columns=("ts", "value")))
+    sizes = F.length("value").alias("bytes"), token_count(decode_utf8("value")).alias("tokens")
+    return top.batch_throughput(_declared(spark, folder, columns=("ts", *sizes)))
 
 
 def approx_message_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, p90 and p99 of tokens per record for each topic."""
-    records = _declared(spark, folder, columns=("value",)).select("topic", decode_utf8("value").alias("value"))
-    return sketches.length_quantiles(records)
+    return sketches.length_quantiles(_declared(spark, folder, columns=(sketches.text_length(decode_utf8("value")).alias("tokens"),)))

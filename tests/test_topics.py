@@ -4,6 +4,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from streamtally.operators import records as rec, topics as top
 
 MESSAGES = "topic string, partition int, offset bigint, ts timestamp, key binary, value binary"
@@ -44,11 +46,16 @@ def test_latest_value_drops_tombstones(records):
 
 def test_partition_skew_keeps_empty_partitions(records, catalog):
     got = {(r.topic, r.partition): (r.records, r.bytes, r.share)
-           for r in top.partition_skew(records, catalog).collect()}
+           for r in top.partition_skew(records.withColumn("bytes", F.length("value")), catalog).collect()}
     assert got == {("t", 0): (3, 2, 0.6), ("t", 1): (2, 2, 0.4), ("t", 2): (0, 0, 0.0),
                    ("quiet", 0): (0, 0, 0.0), ("quiet", 1): (0, 0, 0.0)}
 
 
+def test_partition_skew_has_no_rows_for_a_topic_without_partitions(spark, records):
+    none = spark.createDataFrame([("t", 0)], "topic string, partitions int")
+    assert top.partition_skew(records.withColumn("bytes", F.length("value")), none).count() == 0
+
+
 def test_gaps_and_bounds(records):
     gaps = [(r.partition, r.gap_start, r.gap_end, r.missing) for r in top.offset_gaps(records).collect()]
     assert gaps == [(1, 6, 8, 3)]
