@@ -111,6 +111,16 @@ def flatten_cells(snapshots: DataFrame) -> DataFrame:
                       F.col("_v.version").alias("version"), F.col("_v.value").alias("value"))
 
 
+def nest_cells(cells: DataFrame) -> DataFrame:
+    """One nested record per row, the layout of row snapshots: families by name, their columns
+    by qualifier, and each column's versions newest first. ``flatten_cells`` undoes it."""
+    columns = cells.groupBy(*COLUMN_KEY).agg(
+        F.sort_array(F.collect_list(F.struct("version", "value")), asc=False).alias("versions"))
+    families = columns.groupBy("row_key", "family").agg(
+        F.sort_array(F.collect_list(F.struct("qualifier", "versions"))).alias("columns"))
+    return families.groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("family", "columns"))).alias("families"))
+
+
 def diff_cells(left: DataFrame, right: DataFrame) -> DataFrame:
     """Columns on both sides whose newest values differ, with both rendered."""
     l = newest_cells(left).select(*COLUMN_KEY, F.col("value").alias("_l"))

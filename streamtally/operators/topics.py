@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
-from ..functions import batch_of, decode_utf8, epoch_millis, parse_stamp
+from ..functions import batch_of, decode_utf8, epoch_millis, floor_div, parse_stamp
+from ..functions.time import BATCH_MILLIS
 from .common import catalog
 
 PARTITION_KEY = ["topic", "partition"]
@@ -55,6 +56,13 @@ def read_bounded(records: DataFrame, max_read: int, partitions: list[int] | None
     return whole.unionByName(edge).drop("_chunk", "_before", "_whole")
 
 
+def up_to(records: DataFrame, last: DataFrame) -> DataFrame:
+    """Records at or before the greatest offset that ``last`` has of their partition."""
+    ends = last.groupBy(*PARTITION_KEY).agg(F.max("offset").alias("_last"))
+    # One row per declared partition.
+    return records.join(catalog(ends), PARTITION_KEY).where(F.col("offset") <= F.col("_last")).drop("_last")
+
+
 def latest_commits(commits: DataFrame) -> DataFrame:
     """Per (group, topic, partition): offset of the latest commit (ties: greatest)."""
     return (commits.groupBy("group_id", *PARTITION_KEY)
@@ -141,14 +149,15 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 
 
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
-    """Records landed more than once, with copies and whether the copies differ."""
-    variants = messages.groupBy("topic", "partition", "offset", "ts", "key", "value").agg(
-        F.count(F.lit(1)).alias("_n"))
-    per_record = variants.groupBy("topic", "partition", "offset").agg(
-        F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_variants"))
+    """Records landed more than once, with copies and whether the copies differ.
+
+    Copies are compared by their least and greatest SHA-256 digests, so payloads are not shuffled.
+    """
+    content = F.struct("ts", F.sha2("key", 256).alias("key"), F.sha2("value", 256).alias("value"))
+    per_record = messages.groupBy(*PARTITION_KEY, "offset").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(content).alias("_least"), F.max(content).alias("_greatest"))
     return (per_record.where(F.col("copies") >= 2)
-            .select("topic", "partition", "offset", F.col("copies").cast("long"),
-                    (F.col("_variants") > 1).alias("differs")))
+            .select(*PARTITION_KEY, "offset", "copies", (~F.col("_least").eqNullSafe(F.col("_greatest"))).alias("differs")))
 
 
 def latest_value_per_key(records: DataFrame) -> DataFrame:
@@ -182,6 +191,24 @@ def late_messages(records: DataFrame, min_delay_ms: int = 60_000) -> DataFrame:
     return stamped_delays(records).where(F.col("delay_ms") > F.lit(min_delay_ms))
 
 
+def stream_lag(records: DataFrame) -> DataFrame:
+    """Per topic and 2-second interval of the producer stamp, how late its records arrived.
+
+    ``late_records`` arrived at or after the interval's end, the last of them
+    ``max_lag_ms`` after it (0 when none did). Keys with a negative stamp or none
+    are left out.
+    """
+    stamp = parse_stamp(decode_utf8("key"))
+    stamped = records.select("topic", floor_div(stamp, BATCH_MILLIS).alias("interval_id"), batch_of("ts").alias("_arrived_in"),
+                             epoch_millis("ts").alias("_ms"), F.startswith(decode_utf8("key"), F.lit("timestamp:-")).alias("_negative"))
+    late = F.col("_arrived_in") > F.col("interval_id")
+    # The end is computed for late records only: that of a stamp near the 64-bit limit does not exist.
+    lag = F.when(late, F.col("_ms") - (F.col("interval_id") + 1) * BATCH_MILLIS)
+    return (stamped.where(F.col("interval_id").isNotNull() & ~F.col("_negative")).groupBy("topic", "interval_id")
+            .agg(F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late_records"),
+                 F.coalesce(F.max(lag), F.lit(0)).cast("long").alias("max_lag_ms")))
+
+
 def producer_delay_stats(records: DataFrame) -> DataFrame:
     """Per topic: stamped records and the min, nearest-rank p50 and p99, max and
     mean of their delay.

@@ -57,6 +57,24 @@ def batch_distinct_words(df: DataFrame, text: str = "value") -> DataFrame:
     return per_word.groupBy("batch_id").agg(F.count("word").alias("n_words"))
 
 
+def collocations(df: DataFrame, text: str = "value") -> DataFrame:
+    """``first, second, n, lift``: neighbouring words of a text, empty tokens left out.
+
+    ``lift`` is how many times more often the pair occurs than if its two words
+    met by chance. Pairs are counted first; a word's own totals are sums over
+    the distinct pairs.
+    """
+    tokens = df.select(F.filter(split_tokens(text), lambda t: t != F.lit("")).alias("_t")).where(F.size("_t") > 1)
+    pairs = tokens.select(F.inline(F.arrays_zip(
+        F.slice("_t", 1, F.size("_t") - 1).alias("first"), F.slice("_t", 2, F.size("_t") - 1).alias("second"))))
+    counted = pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+    firsts = counted.groupBy("first").agg(F.sum("n").alias("_f"))
+    seconds = counted.groupBy("second").agg(F.sum("n").alias("_s"))
+    every = counted.agg(F.sum("n")).scalar()
+    lift = F.col("n").cast("double") * every / (F.col("_f").cast("double") * F.col("_s"))
+    return counted.join(firsts, "first").join(seconds, "second").select("first", "second", "n", lift.alias("lift"))
+
+
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words (ties by code point order): ``rank, word, n``.
 

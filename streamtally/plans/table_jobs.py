@@ -8,7 +8,7 @@ from ..operators import cells as cl, changes as ch, reports, words
 from ..operators.common import with_global_position
 from ..operators.records import declared_records
 from ..functions import decode_utf8
-from ..schemas import CELLS
+from ..schemas import CELLS, ROW_SNAPSHOTS
 from ..session import new_work_dir
 from ..sources import Tables
 
@@ -174,6 +174,14 @@ def flatten_cells(spark: SparkSession, folder: str) -> DataFrame:
     return cl.flatten_cells(Tables(spark, folder).row_snapshots)
 
 
+def snapshot_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Back up the loaded cell table as one nested record per row, the layout of row snapshots."""
+    t = Tables(spark, folder)
+    out = f"{new_work_dir(spark, 'snapshot_table')}/rows"
+    cl.nest_cells(ch.load_cells(t.cells, t.cell_families)).write.parquet(out)
+    return spark.read.schema(ROW_SNAPSHOTS).parquet(out)
+
+
 def row_first_value(spark: SparkSession, folder: str) -> DataFrame:
     """Each row's first cell as text."""
     return cl.row_first_value(_cells(spark, folder))

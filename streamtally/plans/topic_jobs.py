@@ -56,9 +56,10 @@ def topic_read_bounded(spark: SparkSession, folder: str, topic: str = "wordfeed"
         declared = t.topics.where(F.col("topic") == topic).select("partitions").first()
         if declared is None or any(p < 0 or p >= declared[0] for p in partitions):
             raise ValueError(f"partitions {partitions} cannot be read from topic {topic!r}")
-    records = rec.declared_records(t.messages, t.topics, topic, columns=("key", "value"))
-    bounded = top.read_bounded(records, max_read, partitions)
-    return rec.decoded(bounded, "partition", "offset")
+    # The record keys tell where to stop; only payloads up to there are deduplicated.
+    keys = top.read_bounded(rec.declared_records(t.messages, t.topics, topic, columns=()), max_read, partitions)
+    within = top.up_to(t.messages, keys)
+    return rec.decoded(rec.declared_records(within, t.topics, topic, columns=("key", "value")), "partition", "offset")
 
 
 def topic_values(spark: SparkSession, folder: str, topic: str = "chatter") -> DataFrame:
@@ -110,10 +111,11 @@ def topic_from_offsets(spark: SparkSession, folder: str, topic: str = "wordfeed"
                        group: str = "tally-main") -> DataFrame:
     """Resume a consumer group from each partition's last committed position."""
     t = Tables(spark, folder)
-    records = rec.declared_records(t.messages, t.topics, topic, columns=("key", "value"))
     commits = t.consumer_commits.where((F.col("group_id") == group) & (F.col("topic") == topic))
     starts = top.latest_commits(commits).select("topic", "partition", F.col("committed").alias("start"))
-    return rec.decoded(top.from_offsets(records, starts), "partition", "offset")
+    # Copies of a record do not move a partition's bounds, so the rest is cut off before deduplication.
+    ahead = top.from_offsets(t.messages.where(F.col("topic") == topic), starts)
+    return rec.decoded(rec.declared_records(ahead, t.topics, topic, columns=("key", "value")), "partition", "offset")
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,6 +160,14 @@ def late_messages(spark: SparkSession, folder: str) -> DataFrame:
     return top.late_messages(_declared(spark, folder, columns=("ts", "key")))
 
 
+def stream_lag_per_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic and 2-second interval of the producer stamp, how late its records arrived.
+
+    Shows how long the watermark of a job in event time has to wait.
+    """
+    return top.stream_lag(_declared(spark, folder, columns=("ts", "key")))
+
+
 def producer_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic distribution of producer-stamp delay."""
     return top.producer_delay_stats(_declared(spark, folder, columns=("ts", "key")))

@@ -160,3 +160,12 @@ SELECT topic, {batch('ts')} AS batch_id, count(*) AS records,
        count(*) FILTER (WHERE value IS NULL) AS null_values
 FROM ({declared_records()}) GROUP BY ALL
 """
+
+STREAM_LAG_PER_INTERVAL_SQL = f"""
+WITH s AS (SELECT topic, {epoch_ms('ts')} AS ms, TRY_CAST(substr({decode('key')}, 11) AS BIGINT) // 2000 AS interval_id
+           FROM ({declared_records()}) WHERE regexp_full_match({decode('key')}, 'timestamp:[0-9]{{1,19}}')),
+l AS (SELECT topic, interval_id, ms - 2000 * (interval_id::HUGEINT + 1) AS lag FROM s WHERE interval_id IS NOT NULL)
+SELECT topic, interval_id, count(*) AS records, count(*) FILTER (WHERE lag >= 0) AS late_records,
+       greatest(max(lag), 0)::BIGINT AS max_lag_ms
+FROM l GROUP BY ALL
+"""

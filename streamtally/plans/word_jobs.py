@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions import batch_of, decode_utf8
 from ..operators import bursts, counters, records as rec, reports, sketches, words
+from ..schemas import BATCH_COUNTS
 from ..session import new_work_dir
 from ..sources import Tables
+from ..sources.sinks import topic_publish
 
 DEFAULT_TOPIC = "wordfeed"
 
@@ -97,11 +99,70 @@ def counter_history(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC
     return counters.counter_history(cells, batch_counts(spark, folder, topic))
 
 
-def batch_reports(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """The report published after each interval with a word, rebuilt for all intervals."""
-    cells = Tables(spark, folder).cells
+def _published(found: DataFrame, work: str, text: str = "message", fmt: str = "parquet", **options) -> DataFrame:
+    """Publish reports to topic ``statistics`` and return them.
+
+    With ``fmt="kafka"`` they go to the broker; otherwise to a folder sink below ``work``.
+    """
+    if fmt == "kafka":
+        topic_publish(found, "statistics", fmt="kafka", value=text, **options)
+        return found
+    # One report is much like the next, which this compression makes use of.
+    (found.withColumn("topic", F.lit("statistics")).withColumnRenamed(text, "value")
+     .write.option("compression", "zstd").parquet(f"{work}/statistics"))
+    return found.sparkSession.read.parquet(f"{work}/statistics").withColumnRenamed("value", text).select(*found.columns)
+
+
+def _written_counts(spark: SparkSession, folder: str, topic: str, work: str) -> DataFrame:
+    """The word counts per interval, written once for the several passes that reports need."""
+    batch_counts(spark, folder, topic).write.parquet(f"{work}/counts")
+    return spark.read.schema(BATCH_COUNTS).parquet(f"{work}/counts")
+
+
+def batch_reports(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, fmt: str = "parquet", **options) -> DataFrame:
+    """The report after each interval with a word, rebuilt for all intervals and published."""
     work = new_work_dir(spark, "batch_reports")
-    return counters.batch_reports(cells, batch_counts(spark, folder, topic), work)
+    counts = _written_counts(spark, folder, topic, work)
+    return _published(counters.batch_reports(Tables(spark, folder).cells, counts, work), work, fmt=fmt, **options)
+
+
+def report_parts_by_interval(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, parts: int = 16,
+                             fmt: str = "parquet", **options) -> DataFrame:
+    """The report after each interval with a word, published in parts.
+
+    A row key is always in the same part, and no message has to hold the whole family.
+    """
+    work = new_work_dir(spark, "report_parts_by_interval")
+    counts = _written_counts(spark, folder, topic, work)
+    found = counters.report_parts(Tables(spark, folder).cells, counts, work, parts)
+    return _published(found, work, fmt=fmt, **options)
+
+
+def report_changes(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, fmt: str = "parquet", **options) -> DataFrame:
+    """Per interval with a word, the report lines that changed since the report before.
+
+    Each line is published under the key of its interval's full report. A reader rebuilds that
+    report from the latest line of every column.
+    """
+    work = new_work_dir(spark, "report_changes")
+    changed = counters.report_changes(Tables(spark, folder).cells, _written_counts(spark, folder, topic, work))
+    keyed = changed.withColumn("key", counters.report_key("batch_id"))
+    return _published(keyed, work, "line", fmt, **options).select(*changed.columns)
+
+
+def counter_drift(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Counters that are not their exported earlier value plus the topic's recounted words.
+
+    Finds increments that were lost or applied twice.
+    """
+    t = Tables(spark, folder)
+    recount = words.word_count(topic_text(spark, folder, topic), non_empty=True)
+    return counters.counter_drift(t.cells, t.counter_exports, recount)
+
+
+def word_collocations(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Neighbouring words of a topic's messages and how much more often than by chance they meet."""
+    return words.collocations(topic_text(spark, folder, topic))
 
 
 def report_at_batch(spark: SparkSession, folder: str, batch: int | None = None,

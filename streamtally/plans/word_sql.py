@@ -1,6 +1,6 @@
 """DuckDB statements of what the word jobs return (tests compare with them)."""
 
-from .sql_fragments import (REPORT_HEADER, as_long, batch, declared_records, decode, newest, render,
+from .sql_fragments import (REPORT_HEADER, as_long, batch, declared_records, decode, long_bytes, newest, render,
                             tokens)
 
 _WORDFEED = declared_records("wordfeed")
@@ -118,3 +118,46 @@ SELECT "partition", "offset", ts, {decode('key')} AS key, {decode('value')} AS v
 
 # The batch form states the same totals as the main job.
 WORD_TOTALS_SQL = WORD_STATISTICS_SQL
+
+WORD_COLLOCATIONS_SQL = f"""
+WITH t AS (SELECT list_filter({tokens(decode('value'))}, lambda x: x <> '') AS t FROM ({_WORDFEED})),
+p AS (SELECT t[i] AS first, t[i + 1] AS second FROM (SELECT t, unnest(range(1, len(t))) AS i FROM t)),
+c AS (SELECT first, second, count(*) AS n FROM p GROUP BY ALL)
+SELECT first, second, n,
+       n::DOUBLE * sum(n) OVER () / (sum(n) OVER (PARTITION BY first) * sum(n) OVER (PARTITION BY second)) AS lift FROM c
+"""
+
+_EARLIER = newest("SELECT * FROM counter_exports WHERE family = 'f1' AND qualifier = 'c1'::BLOB", key="row_key")
+
+COUNTER_DRIFT_SQL = f"""
+WITH n AS (SELECT encode(word) AS row_key, n FROM ({RUNNING_WORD_COUNT_SQL})),
+k AS (SELECT row_key FROM n UNION SELECT row_key FROM ({_COUNTERS}) UNION SELECT row_key FROM ({_EARLIER})),
+v AS (SELECT k.row_key,
+             CASE WHEN c.row_key IS NULL THEN 0 WHEN octet_length(c.value) = 8 THEN {as_long('c.value')} END AS counter,
+             CASE WHEN e.row_key IS NULL THEN 0 WHEN octet_length(e.value) = 8 THEN {as_long('e.value')} END
+             + coalesce(n.n, 0) AS expected
+      FROM k LEFT JOIN ({_COUNTERS}) c ON c.row_key = k.row_key
+      LEFT JOIN ({_EARLIER}) e ON e.row_key = k.row_key LEFT JOIN n ON n.row_key = k.row_key)
+SELECT * FROM v WHERE counter IS NULL OR expected IS NULL OR counter <> expected
+"""
+
+COUNTER_COMPACTION_SQL = f"""
+WITH f AS ({newest("SELECT * FROM cells")}),
+t AS (SELECT encode(word) AS row_key, 'f1' AS family, 'c1'::BLOB AS qualifier, total FROM ({WORD_STATISTICS_SQL}))
+SELECT coalesce(f.row_key, t.row_key) AS row_key, coalesce(f.family, t.family) AS family,
+       coalesce(f.qualifier, t.qualifier) AS qualifier,
+       CASE WHEN t.total IS NULL THEN f.value ELSE {long_bytes('t.total')} END AS value,
+       (SELECT max(batch_id) FROM ({_WORDS})) AS last_batch
+FROM f FULL JOIN t ON f.row_key = t.row_key AND f.family = t.family AND f.qualifier = t.qualifier
+"""
+
+REPORT_CHANGES_SQL = f"""
+WITH h AS (SELECT batch_id, encode(word) AS row_key, 'c1'::BLOB AS qualifier, total::VARCHAR AS value FROM ({COUNTER_HISTORY_SQL})),
+b AS (SELECT min(batch_id) AS batch_id FROM h),
+f AS ({newest("SELECT * FROM cells WHERE family = 'f1'", key="row_key, qualifier")}),
+c AS (SELECT * FROM h UNION ALL
+      SELECT b.batch_id, row_key, qualifier, {render('value')} FROM f, b
+      WHERE b.batch_id IS NOT NULL AND NOT EXISTS (
+        SELECT 1 FROM h WHERE h.batch_id = b.batch_id AND h.row_key = f.row_key AND h.qualifier = f.qualifier))
+SELECT batch_id, row_key, qualifier, {decode('row_key')} || ':' || value || chr(10) AS line FROM c
+"""

@@ -103,6 +103,7 @@ TABLE_SCHEMAS = {
     "messages": MESSAGES,
     "socket_lines": SOCKET_LINES,
     "cells": CELLS,
+    "counter_exports": CELLS,
     "row_snapshots": ROW_SNAPSHOTS,
     "cell_changes": CELL_CHANGES,
     "consumer_commits": CONSUMER_COMMITS,

@@ -37,6 +37,10 @@ class Tables:
     def cells(self) -> DataFrame:
         return self.read("cells")
 
+    @property
+    def counter_exports(self) -> DataFrame:
+        return self.read("counter_exports")
+
     @property
     def cell_families(self) -> DataFrame:
         return self.read("cell_families")

@@ -15,7 +15,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["messages", "topics", "cells", "cell_families", "cell_changes", "consumer_commits",
+TABLES = ["messages", "topics", "cells", "counter_exports", "cell_families", "cell_changes", "consumer_commits",
           "socket_lines", "row_snapshots"]
 
 

@@ -3,8 +3,6 @@ hot paths stay in the JVM, and nesting undoes flattening."""
 
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from streamtally.operators import cells as cl, changes as ch
 from streamtally.plans import table_jobs, word_jobs
 from streamtally.sources import Tables
@@ -44,17 +42,9 @@ def test_version_limits_trim_before_shuffle(spark):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
-def nest_cells(cells):
-    """Rows of families of columns of versions (newest first): the snapshot layout."""
-    cols = (cells.groupBy("row_key", "family", "qualifier")
-            .agg(F.sort_array(F.collect_list(F.struct("version", "value")), asc=False).alias("versions")))
-    fams = cols.groupBy("row_key", "family").agg(F.sort_array(F.collect_list(F.struct("qualifier", "versions"))).alias("columns"))
-    return fams.groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("family", "columns"))).alias("families"))
-
-
 def test_nesting_undoes_flattening(spark):
     flat = table_jobs.flatten_cells(spark, data_dir("sf0.01"))
-    again = cl.flatten_cells(nest_cells(flat))
+    again = cl.flatten_cells(cl.nest_cells(flat))
     assert rows_of(again) == rows_of(flat)
-    assert Counter(bytes(r.row_key) for r in nest_cells(flat).collect()) == \
+    assert Counter(bytes(r.row_key) for r in cl.nest_cells(flat).collect()) == \
         Counter(bytes(r.row_key) for r in flat.select("row_key").distinct().collect())
