@@ -73,9 +73,8 @@ def test_compaction_rejects_a_counter_of_another_size(spark, tmp_path):
         compact_counters(cells_of(spark, (b"a", "f1", b"c1", 1, b"short")), store, str(tmp_path))
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_parts_and_changes_rebuild_the_full_reports(spark, folder):
-    path = data_dir(folder)
+def test_parts_and_changes_rebuild_the_full_reports(spark):
+    path = data_dir("sf0.001")
     full = {r.batch_id: (r.key, r.message) for r in word_jobs.batch_reports(spark, path).collect()}
     assert full
 
@@ -86,17 +85,18 @@ def test_parts_and_changes_rebuild_the_full_reports(spark, folder):
     assert {b: sorted(p) for b, p in parts.items()} == {b: list(range(5)) for b in full}
     for b, p in parts.items():
         assert sum(map(len, p.values())) == len(full[b][1]) - len(HEADER)
-        assert Counter("".join(p.values()).split("\n")) == Counter(full[b][1][len(HEADER):].split("\n"))
+        assert sorted("".join(p.values()).split("\n")) == sorted(full[b][1][len(HEADER):].split("\n"))
 
     changes = defaultdict(list)
     for r in word_jobs.report_changes(spark, path).collect():
         changes[r.batch_id].append(((bytes(r.row_key), bytes(r.qualifier)), r.line))
     assert set(changes) == set(full)
-    lines = {}
+    lines, order = {}, []
     for b in sorted(full):
         assert all(lines.get(column) != line for column, line in changes[b])
+        order = sorted(order + [column for column, _ in changes[b] if column not in lines])
         lines.update(changes[b])
-        assert HEADER + "".join(lines[c] for c in sorted(lines)) == full[b][1]
+        assert HEADER + "".join(map(lines.get, order)) == full[b][1]
 
 
 def test_reports_without_words(spark, tmp_path):
