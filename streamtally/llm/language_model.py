@@ -10,25 +10,28 @@ shared folder and mapped into memory wherever texts are scored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from . import trie
 from .corpus import Workspace
-from .hashing import mix, slices, windows
+from .hashing import mix, slices
 
 END = mix(np.array([1], dtype=np.uint64))[0]
 TYPES_PER_SEGMENT = 250_000
+TOKENS_PER_PART = 1_000_000
+BLOCKS = "place bigint, grams binary, n binary"
 
 
 @dataclass(frozen=True)
 class Settings:
     """Highest ``order`` of n-grams, the ``discount`` on their counts, and the least count of those of two words or more."""
 
-    order: int = 2
+    order: int = 3
     discount: float = 0.75
     least_count: int = 2
 
@@ -65,15 +68,22 @@ class Model:
                 segment, parent = np.append(0, segment[:-1]), np.append(-1, index[:-1])
                 parent[1:][texts[1:] != texts[:-1]] = -1
             index = np.full(len(tokens), -1)
-            asked = np.flatnonzero(parent >= 0)
-            asked = asked[np.argsort(segment[asked], kind="stable")]
-            ends = np.append(0, np.cumsum(np.bincount(segment[asked], minlength=self.segments)))
-            for k in range(self.segments):
-                if len(own := asked[ends[k] : ends[k + 1]]):
-                    index[own] = level[k].find(parent[own], tokens[own].astype(np.uint32))
+            for k, own in _grouped(segment, np.flatnonzero(parent >= 0)):
+                index[own] = level[k].find(parent[own], tokens[own].astype(np.uint32))
             yield segment, index
 
 
+def _grouped(place: np.ndarray, asked: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each value that ``place`` has at the ``asked`` positions, with its positions."""
+    place = place[asked]
+    size = np.bincount(place)
+    # Small types are sorted in linear time.
+    asked = asked[np.argsort(place.astype(np.min_scalar_type(len(size))), kind="stable")]
+    ends = np.cumsum(size)
+    for k in np.flatnonzero(size):
+        yield int(k), asked[ends[k] - size[k] : ends[k]]
+
+
 def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """First row, tokens and their texts for each slice of a column; every text ends with ``END``."""
     for first, hashes, rows in slices(column, lower=True):
@@ -85,51 +95,100 @@ def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 def _gathered(parts: list[list[trie.Level]], name: str, segment: np.ndarray, index: np.ndarray) -> np.ndarray:
     """The value of ``name`` for each n-gram found; 0 for the others, and where nothing is stored."""
     out = np.zeros(len(index), dtype=np.float64)
-    for k in np.unique(segment[index >= 0]):
-        own = np.flatnonzero((segment == k) & (index >= 0))
+    for k, own in _grouped(segment, np.flatnonzero(index >= 0)):
         if len(values := parts[k].parts[name]):
             out[own] = values[index[own]]
     return out
 
 
-def _counts(documents: DataFrame, order: int, model: Model | None) -> DataFrame:
-    """``first, rest..., count``: how often each n-gram occurs whose two shorter parts are in ``model``."""
-    names = [f"w{k}" for k in range(order)]
+def _blocks(place: np.ndarray, grams: np.ndarray, n: np.ndarray | None = None) -> pa.RecordBatch:
+    """A row for each place: its n-grams, each once and in order, and how often each occurs."""
+    found = [(k, *(np.unique(grams[own], return_counts=True) if n is None else _summed(grams[own], n[own])))
+             for k, own in _grouped(place, np.arange(len(place)))]
+    return pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int64()), *[pa.array([x[k].tobytes() for x in found], pa.binary()) for k in (1, 2)]],
+                                      ["place", "grams", "n"])
+
+
+def _summed(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram once, in order, with the sum of its counts."""
+    order = np.argsort(grams)
+    grams = grams[order]
+    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
+    return grams[first], np.add.reduceat(n[order], first) if len(first) else n
 
+
+def _joined(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams and counts of all blocks of a place."""
+    return _summed(*(np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in (("grams", np.uint64), ("n", np.int64))))
+
+
+def _words(documents: DataFrame) -> DataFrame:
+    """``word, n``: how often each word occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = model.open() if model else []
         for batch in batches:
-            found = []
+            tokens = [tokens for _, tokens, _ in _tokens(batch["text"])]
+            word, n = np.unique(np.concatenate(tokens) if tokens else np.zeros(0, np.uint64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
+
+    return documents.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _first_level(words: DataFrame, model: Model) -> DataFrame:
+    """Blocks of single words by segment."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word = batch["word"].to_numpy().view(np.uint64)
+            yield _blocks(model.segment(word), _gram(model.root(word), word), batch["n"].to_numpy())
+
+    return words.mapInArrow(pack, BLOCKS)
+
+
+def _gram(parent: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """An n-gram within its segment: the index of all but its last word, and 32 bits of that word."""
+    return parent.astype(np.uint64) << np.uint64(32) | word & np.uint64(0xFFFFFFFF)
+
+
+def _next_level(documents: DataFrame, model: Model, least_count: int) -> DataFrame:
+    """Blocks by segment of the n-grams that are one word longer than those in ``model``.
+
+    An n-gram can only occur as often as ``least_count`` if its two shorter parts do, so others
+    are not counted. The n-grams of a segment are counted in several tasks, by their last word,
+    so that those of a very common first word do not meet in one.
+    """
+    parts = max(1, -(-model.tokens // (model.segments * TOKENS_PER_PART)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels = model.open()
+        for batch in batches:
+            places, grams = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
             for _, tokens, texts in _tokens(batch["text"]):
-                start = np.arange(len(tokens) - order + 1)
-                if order > 1:
-                    last = list(model.walk(levels, tokens, texts))[-1][1] >= 0
-                    whole = texts[start] == texts[start + order - 1]
-                    start = start[whole & last[start + order - 2] & last[start + order - 1]]
-                found.append([tokens[start + k] for k in range(order)])
-            words = [np.concatenate(w) for w in zip(*found)] if found else [np.zeros(0, np.uint64)] * order
-            key = words[0] if order == 1 else windows(np.stack(words, axis=1).ravel(), order)[::order]
-            _, example, n = np.unique(key, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words[0][example].view(np.int64)), *[pa.array(w[example].astype(np.uint32).view(np.int32)) for w in words[1:]], pa.array(n)],
-                [*names, "n"])
-
-    schema = ", ".join([f"{names[0]} bigint", *[f"{n} int" for n in names[1:]], "n bigint"])
-    return documents.select("text").mapInArrow(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
-
-
-def _built(counts: DataFrame, order: int, model: Model, folder: str, s: Settings) -> tuple[str, ...]:
-    """Write the level of each segment from the n-gram counts."""
+                *_, (segment, index) = model.walk(levels, tokens, texts)
+                start = np.flatnonzero((texts[1:] == texts[:-1]) & (index[:-1] >= 0) & (index[1:] >= 0))
+                word = tokens[start + 1]
+                part = ((word & np.uint64(0xFFFFFFFF)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                places.append(segment[start] * parts + part)
+                grams.append(_gram(index[start], word))
+            yield _blocks(np.concatenate(places), np.concatenate(grams))
+
+    def frequent(rows: pa.Table) -> pa.Table:
+        grams, n = _joined(rows)
+        kept = n >= least_count
+        return pa.table({"place": [rows["place"][0].as_py() // parts], "grams": pa.array([grams[kept].tobytes()], pa.binary()),
+                         "n": pa.array([n[kept].tobytes()], pa.binary())})
+
+    return documents.select("text").mapInArrow(count, BLOCKS).groupBy("place").applyInArrow(frequent, BLOCKS)
+
+
+def _built(blocks: DataFrame, model: Model, folder: str, s: Settings) -> tuple[str, ...]:
+    """Write the next level of each segment from its n-grams."""
+    order = len(model.levels) + 1
+
     def build(rows: pa.Table) -> pa.Table:
-        first = rows["w0"].to_numpy().view(np.uint64)
-        rest = [rows[f"w{k}"].to_numpy().view(np.uint32) for k in range(1, order)]
-        n, own = rows["n"].to_numpy(), int(model.segment(first[:1])[0])
-        parent, parents, word = model.root(first), model.buckets, first.astype(np.uint32)
-        for level, after in zip(model.levels, rest):
-            above = trie.load(level[own])
-            parent, parents, word = above.find(parent, word), len(above.parts["word"]), after
-        order_ = np.lexsort((word, parent))
-        parent, word, n = parent[order_], word[order_], n[order_]
+        own, (grams, n) = rows["place"][0].as_py(), _joined(rows)
+        parent, word, parents = (grams >> np.uint64(32)).astype(np.int64), grams.astype(np.uint32), model.buckets
+        if order > 1:
+            above = trie.load(model.levels[-1][own])
+            parents = len(above.parts["word"])
         parts = trie.encode(parent, parents) | {"word": word, "n": n}
         if order > 1:
             # Both are kept in 8 bits, as eighths of an octave below 1.
@@ -141,23 +200,35 @@ def _built(counts: DataFrame, order: int, model: Model, folder: str, s: Settings
             del parts["n"]
         return pa.table({"segment": [own], "saved": [trie.save(folder, parts)]})
 
-    segment = F.floor((F.shiftrightunsigned("w0", 32) * F.lit(model.segments * model.buckets)) / F.lit(2**32 * model.buckets))
-    saved = dict(map(tuple, counts.groupBy(segment.alias("segment")).applyInArrow(build, "segment bigint, saved string").collect()))
+    saved = dict(map(tuple, blocks.groupBy("place").applyInArrow(build, "segment bigint, saved string").collect()))
     return tuple(saved.get(k, trie.EMPTY) for k in range(model.segments))
 
 
+@contextmanager
+def _freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within it, each job's shuffle files go when the job ends, so that the levels' files do not add up."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def train(documents: DataFrame, settings: Settings = Settings()) -> Model:
     """Count the n-grams of all texts and write the trie; null counts as an empty text."""
     space = Workspace(documents.sparkSession, "language-model")
-    single = space.write(_counts(documents, 1, None), "counts1")
-    types, tokens = single.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    segments = max(1, -(-types // TYPES_PER_SEGMENT))
-    model = Model((), segments, max(1, types // segments), tokens, types)
-    for order in range(1, settings.order + 1):
-        counts = single if order == 1 else _counts(documents, order, model).where(F.col("n") >= settings.least_count)
-        level = _built(counts, order, model, f"{space.path}/trie", settings)
-        model = Model((*model.levels, level), segments, model.buckets, tokens, types)
-    space.remove("counts1")
+    with _freed_shuffles(documents.sparkSession):
+        single = space.write(_words(documents), "words")
+        types, tokens = single.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+        segments = max(1, -(-types // TYPES_PER_SEGMENT))
+        model = Model((), segments, max(1, types // segments), tokens, types)
+        for order in range(1, settings.order + 1):
+            blocks = _first_level(single, model) if order == 1 else _next_level(documents, model, settings.least_count)
+            model = replace(model, levels=(*model.levels, _built(blocks, model, f"{space.path}/trie", settings)))
+            if order == 1:
+                space.remove("words")
     return model
 
 

@@ -54,18 +54,36 @@ class Level:
         inside = _select(~self.parts["bits"][at], zero - self.parts["zeros"][at])
         return np.where(parent > 0, at * 64 + inside - zero, 0)
 
+    def children(self, parent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the children of each parent start and end."""
+        start = self.starts(parent)
+        place = start + parent
+        inside = place & 63
+        ones = self.parts["bits"][place >> 6] >> inside.astype(np.uint64)
+        # A parent has as many children as there are ones before the next zero.
+        count = np.bitwise_count(ones & (~ones - _ONE)).astype(np.int64)
+        end = start + count
+        if len(further := np.flatnonzero(inside + count == 64)):
+            end[further] = self.starts(parent[further] + 1)
+        return start, end
+
     def find(self, parent: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The index of each ``word`` among the children of ``parent``; -1 if it is none."""
-        words = self.parts["word"]
+        words, found = self.parts["word"], np.full(len(parent), -1)
         if not len(words):
-            return np.full(len(parent), -1)
-        low, high = self.starts(parent), self.starts(parent + 1)
-        end = high.copy()
-        while (open_ := low < high).any():
+            return found
+        low, high = self.children(parent)
+        left = np.flatnonzero(low < high)
+        low, high, word = low[left], high[left] - 1, word[left]
+        while len(left):
+            if not (open_ := low < high).all():
+                done, going = np.flatnonzero(~open_), np.flatnonzero(open_)
+                found[left[done]] = np.where(words[low[done]] == word[done], low[done], -1)
+                left, low, high, word = left[going], low[going], high[going], word[going]
             middle = (low + high) >> 1
-            less = open_ & (words[np.minimum(middle, len(words) - 1)] < word)
-            low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
-        return np.where((low < end) & (words[np.minimum(low, len(words) - 1)] == word), low, -1)
+            less = words[middle] < word
+            low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+        return found
 
 
 def save(folder: str, parts: Mapping[str, np.ndarray]) -> str:

@@ -191,6 +191,30 @@ def test_language_model(spark, order):
         assert r.s.score == pytest.approx(wanted, abs=0.02 * len(w))
 
 
+def test_two_words_of_context_count(spark):
+    docs = [(k, ["one two three", "four two five"][k % 2]) for k in range(40)]
+    model = language_model.train(documents(spark, docs))
+    asked = documents(spark, [(1, "one two three"), (2, "one two five")])
+    found = {r.doc_id: r.score for r in asked.select("doc_id", language_model.scored(F.col("text"), model)["score"].alias("score")).collect()}
+    assert found[1] > found[2] + 1
+
+
+def test_language_model_does_not_depend_on_its_division(spark, monkeypatch):
+    rng = random.Random(8)
+    df = documents(spark, [(k, sentence(rng, 50, "abc")) for k in range(100)] + odd_rows())
+
+    def scores():
+        model = language_model.train(df)
+        found = df.select("doc_id", "text", language_model.scored(F.col("text"), model)["score"].alias("score")).collect()
+        return model.segments, sorted((str(r.doc_id), r.text or "", round(r.score, 6)) for r in found)
+
+    whole = scores()
+    monkeypatch.setattr(language_model, "TYPES_PER_SEGMENT", 3000)
+    monkeypatch.setattr(language_model, "TOKENS_PER_PART", 500)
+    divided = scores()
+    assert whole[0] == 1 < divided[0] and whole[1] == divided[1]
+
+
 def _labelled(rng, marks, count=300):
     """Made-up texts; label k has words of ``marks[k]`` among others."""
     return [(k, " ".join(rng.sample([*sentence(rng, 30).split(), *[rng.choice(marks[k % len(marks)]) for _ in range(4)]], 34))) for k in range(count)]
