@@ -31,6 +31,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop documents without a language: no text, or no letter in it."""
     _text_batches(spark, 1000)
     model = language_id.train(docs, docs.select("doc_id", F.col("lang").alias("label")))
+    if not model:
+        # No document is labelled, so no language can be told; that is no fault of the texts.
+        return docs.where(language_id.has_letter(F.col("text")))
     return docs.where(language_id.identify(F.col("text"), model)["lang"] != language_id.UNKNOWN)
 
 

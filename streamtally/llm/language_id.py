@@ -75,6 +75,11 @@ def train(documents: DataFrame, labels: DataFrame, settings: Settings = Settings
     return fitted(examples(documents, labels, settings.per_language), lambda rows: _fit(rows, settings))
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has any letter; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(text: Column, model: bytes, settings: Settings = Settings()) -> Column:
     """A struct of ``lang`` (string), ``score`` (0 to 1) and ``ambiguous`` (boolean) for each text.
 
@@ -100,4 +105,4 @@ def identify(text: Column, model: bytes, settings: Settings = Settings()) -> Col
             [pa.array(languages[chance.argmax(axis=1)].tolist(), pa.string()), pa.array(ranked[:, -1].astype(float)),
              pa.array(gap < settings.margin)], ["lang", "score", "ambiguous"])
 
-    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), decode(text)).otherwise(nothing)
+    return F.when(has_letter(text), decode(text)).otherwise(nothing)

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from streamtally.llm import (exact_dedup, language_id, language_model, mixing, near_dedup, quality, quality_rules, sentence_pieces,
                              substring_dedup, toxicity)
 from streamtally.llm.components import components
@@ -243,6 +244,11 @@ def test_language_codes_on_unseen_texts(spark):
         assert (found[1000 + k].lang == "und") == (not re.search(r"[^\W\d_]", t or "")) and 0 <= found[1000 + k].score <= 1
 
 
+def test_documents_without_any_label_stay(spark):
+    kept = corpus_pipeline.known_language(spark, documents(spark), "").select("doc_id", "text")
+    assert rows(kept) == Counter((i, t) for i, t in odd_rows() if re.search(r"[^\W\d_]", t or ""))
+
+
 def test_many_languages_have_distinct_codewords():
     for count in (1, 2, 5, 6, 7, 40):
         assert len({tuple(w) for w in language_id.codewords(count)}) == count
