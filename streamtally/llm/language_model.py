@@ -10,7 +10,6 @@ shared folder and mapped into memory wherever texts are scored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from . import trie
-from .corpus import Workspace
+from .corpus import Workspace, freed_shuffles
 from .hashing import mix, slices
 
 END = mix(np.array([1], dtype=np.uint64))[0]
@@ -204,22 +203,10 @@ def _built(blocks: DataFrame, model: Model, folder: str, s: Settings) -> tuple[s
     return tuple(saved.get(k, trie.EMPTY) for k in range(model.segments))
 
 
-@contextmanager
-def _freed_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within it, each job's shuffle files go when the job ends, so that the levels' files do not add up."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def train(documents: DataFrame, settings: Settings = Settings()) -> Model:
     """Count the n-grams of all texts and write the trie; null counts as an empty text."""
     space = Workspace(documents.sparkSession, "language-model")
-    with _freed_shuffles(documents.sparkSession):
+    with freed_shuffles(documents.sparkSession):
         single = space.write(_words(documents), "words")
         types, tokens = single.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
         segments = max(1, -(-types // TYPES_PER_SEGMENT))

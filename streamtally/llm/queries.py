@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from . import exact_dedup, language_id, language_model, mixing, near_dedup, quality, quality_rules, sentence_pieces, substring_dedup, toxicity
+from . import (embedding_dedup, exact_dedup, language_id, language_model, mixing, near_dedup, phrases, quality, quality_rules, sentence_pieces,
+               substring_dedup, toxicity)
 from .corpus import fold, read
 
 
@@ -93,3 +94,13 @@ def documents_by_language_model(spark: SparkSession, folder: str) -> DataFrame:
     model = language_model.train(documents.where(~held_out))
     return (documents.select("doc_id", held_out.alias("held_out"), language_model.scored(F.col("text"), model).alias("s"))
             .select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its number of near duplicates and the component that it belongs to."""
+    return embedding_dedup.near_duplicates(read(spark, folder, "embeddings"))
+
+
+def phrases_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together most."""
+    return phrases.phrases(read(spark, folder, "documents"))
