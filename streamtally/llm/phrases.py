@@ -34,12 +34,14 @@ class Settings:
     least: int = 10
     covered: int = 50
     top: int = 2000
-    passes: int = 3
+    passes: int = 2
 
 
 def windows(documents: DataFrame, longest: int) -> DataFrame:
     """``lang, w0, w1, ...``: each word with its followers in its piece; empty beyond the end."""
-    lower = F.translate(F.col("text"), string.ascii_uppercase, string.ascii_lowercase)
+    text = F.col("text")
+    # Both do the same where every character is one byte; the first is faster.
+    lower = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
     pieces = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.explode(F.split(lower, BREAKS)).alias("piece"))
     words = pieces.select("lang", F.array_remove(F.split("piece", GAPS), "").alias("w")).where(F.size("w") > 0)
     padded = F.concat("w", F.array_repeat(F.lit(""), longest - 1))
@@ -56,7 +58,9 @@ def phrase_counts(documents: DataFrame, settings: Settings = Settings()) -> tupl
         for k in range(s.passes):
             share = windows(documents, s.longest).where(F.pmod(F.xxhash64("w0"), F.lit(s.passes)) == k)
             counted = share.groupBy("lang", *names).agg(F.count(F.lit(1)).alias("f"))
-            sums = counted.rollup("lang", *names).agg(F.sum("f").alias("f")).where(F.col("lang").isNotNull() & (F.col("w0").isNull() | (F.col("f") >= s.least)))
+            # The longest windows have their counts already; both branches read the same shuffle.
+            shorter = counted.rollup("lang", *names[:-1]).agg(F.sum("f").alias("f")).where("lang IS NOT NULL")
+            sums = counted.unionByName(shorter, allowMissingColumns=True).where(F.col("w0").isNull() | (F.col("f") >= s.least))
             # Null stands for the words that a sum leaves out, an empty word for the end of a piece.
             whole = F.filter(F.array(*names), lambda w: w.isNotNull())
             part = space.write(sums.select("lang", whole.alias("words"), "f").where(~F.array_contains("words", "")), f"sums{k}")
