@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
-from ..functions import bytes_to_long, checked_add, epoch_micros, epoch_millis, is_long_bytes, long_to_bytes, utf8_bytes
+from ..functions import bytes_to_long, checked_add, epoch_micros, epoch_millis, floor_div, is_long_bytes, long_to_bytes, utf8_bytes
 from ..schemas import CELL_FAMILIES, CELLS
 from .cells import CELL_COLUMNS, COLUMN_KEY, distinct_cells, newest_cells
 from .common import catalog, empty_frame, read_if_present
@@ -222,6 +222,62 @@ def change_reasons(changes: DataFrame, families: DataFrame) -> DataFrame:
     return changes.distinct().join(fam, "family", "left").withColumn("reason", reason).drop("_declared")
 
 
+# Changes of one column within this many microseconds are shortened by one task.
+LOG_SLICE_MICROS = 600_000_000
+
+
+def shorter_log(steps: DataFrame, limit: int) -> DataFrame:
+    """A shorter log with the same effect on each column's ``limit`` highest versions.
+
+    ``steps`` has the loaded cells (``at`` null) and the changes of each column. A busy column's
+    log is cut into slices of time, which different tasks shorten:
+
+    - Of neighbouring puts, the last of each version stays, and only for the highest versions.
+    - Neighbouring increments at or above every version before them are added up, since each
+      reads what the one before has written. The highest versions keep a sum of their own.
+
+    Every other change stays as it is. ``lowest`` and ``highest`` are the extremes that a sum went
+    through, so that an overflow on the way is still found. ``ids`` has the added changes where a
+    value before them might not be a counter, in case they are all rejected.
+    """
+    ordered = ["at", "change_id"]
+    slices = steps.withColumn("_slice", F.coalesce(floor_div("at", LOG_SLICE_MICROS), F.lit(-1 << 62)))
+    odd = F.col("kind").isin("cell", "put") & (F.length("value") != 8)
+    # One row per column and slice, so a running maximum over them stays small.
+    earlier = Window.partitionBy(*COLUMN_KEY).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    known = slices.groupBy(*COLUMN_KEY, "_slice").agg(F.max("version").alias("_top"), F.max(odd).alias("_odd")).select(
+        *COLUMN_KEY, "_slice", F.max("_top").over(earlier).alias("_top"), F.coalesce(F.max("_odd").over(earlier), F.lit(False)).alias("_odd"))
+    log = slices.where(F.col("at").isNotNull()).join(known, [*COLUMN_KEY, "_slice"])
+
+    within = Window.partitionBy(*COLUMN_KEY, "_slice").orderBy(*ordered)
+    before, onwards = within.rowsBetween(Window.unboundedPreceding, -1), within.rowsBetween(Window.unboundedPreceding, 0)
+    top = F.greatest("_top", F.max("version").over(before))
+    group = (F.when(F.col("kind") == "put", F.lit("put"))
+             .when((F.col("kind") == "increment") & (F.col("version") >= F.coalesce(top, F.col("version"))), F.lit("sum")))
+    log = log.withColumn("_odd", F.col("_odd") | F.coalesce(F.max(odd).over(before), F.lit(False))).withColumn("_group", group)
+    starts = F.col("_group").isNull() | F.coalesce(F.lag("_group").over(within) != F.col("_group"), F.lit(True))
+    log = log.withColumn("_starts", starts.cast("int")).withColumn("_run", F.sum("_starts").over(onwards))
+
+    run = [*COLUMN_KEY, "_slice", "_run"]
+    level = F.dense_rank().over(Window.partitionBy(*run).orderBy(F.col("version").desc_nulls_last()))
+    sums = F.sum(F.col("delta").cast("decimal(38,0)")).over(Window.partitionBy(*run).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, 0))
+    levels = (log.withColumn("_level", F.when(F.col("_group") == "sum", F.least(level, F.lit(limit))).otherwise(level))
+              .withColumn("_sum", F.when(F.col("kind") == "increment", sums))
+              .where(F.col("_group").isNull() | (F.col("_group") == "sum") | (F.col("_level") <= limit)))
+    last = F.max_by(F.struct("kind", "value", "change_id", "at"), F.struct(*ordered))
+    start = F.min_by(F.col("_sum") - F.col("delta"), F.struct(*ordered))
+    short = levels.groupBy(*run, "_level").agg(
+        last.alias("_last"), F.max("version").alias("version"), F.max_by("_sum", F.struct(*ordered)).alias("_end"), start.alias("_start"),
+        F.min("_sum").alias("_least"), F.max("_sum").alias("_most"),
+        F.collect_list(F.when((F.col("_group") == "sum") & F.col("_odd"), F.col("change_id"))).alias("ids"))
+    moved = {"delta": "_end", "lowest": "_least", "highest": "_most"}
+    return (slices.where(F.col("at").isNull()).drop("_slice").select(
+        *COLUMN_KEY, "kind", "change_id", "at", "version", "value", *[F.lit(None).cast("decimal(38,0)").alias(c) for c in moved],
+        F.lit(None).cast("array<bigint>").alias("ids"))
+        .unionByName(short.select(*COLUMN_KEY, "_last.kind", "_last.change_id", "_last.at", "version", "_last.value",
+                                  *[(F.col(c) - F.col("_start")).cast("decimal(38,0)").alias(n) for n, c in moved.items()], "ids")))
+
+
 _FOLD_SCHEMA = T.StructType([
     T.StructField("row_key", T.BinaryType()), T.StructField("family", T.StringType()),
     T.StructField("qualifier", T.BinaryType()), T.StructField("version", T.LongType()),
@@ -236,8 +292,8 @@ def _fold_sorted(batches):
 
     Rows of one column arrive together: its loaded cells first (``at`` null),
     then its changes by (changed_at, change_id). Only the current column's
-    versions are held in memory. At the end of a column its ``max_versions``
-    highest versions are emitted, and increments rejected because the newest
+    highest versions are held in memory, since no others can come back. At the
+    end of a column they are emitted, and increments rejected because the newest
     value was not 8 bytes are emitted as ``rejected`` change ids.
     """
     import pandas as pd
@@ -258,71 +314,94 @@ def _fold_sorted(batches):
 
     for pdf in batches:
         out = []
-        cols = zip(pdf["row_key"], pdf["family"], pdf["qualifier"], pdf["kind"], pdf["change_id"],
-                   pdf["version"], pdf["value"], pdf["delta"], pdf["max_versions"])
-        for row_key, family, qualifier, kind, change_id, version, value, delta, max_versions in cols:
+        cols = zip(*(pdf[c] for c in (*COLUMN_KEY, "kind", "change_id", "version", "value", "delta", "lowest", "highest", "ids", "max_versions")))
+        for row_key, family, qualifier, kind, change_id, version, value, delta, lowest, highest, ids, max_versions in cols:
             this = (bytes(row_key), family, bytes(qualifier))
             if this != key:
                 flush(out)
                 key, state, rejected, limit = this, {}, [], int(max_versions)
-            if kind == "cell" or kind == "put":
-                state[int(version)] = bytes(value)
-            elif kind == "delete":
+            if kind == "delete":
                 state.clear()
-            else:
-                current = 0
-                if state:
-                    top = state[max(state)]
-                    if len(top) != 8:
-                        rejected.append(int(change_id))
-                        continue
-                    current = int.from_bytes(top, "big", signed=True)
-                total = current + int(delta)
-                if not _LONG_MIN <= total <= _LONG_MAX:
-                    raise OverflowError(f"counter overflow at change {int(change_id)}")
-                state[int(version)] = total.to_bytes(8, "big", signed=True)
+                continue
+            if kind == "increment":
+                top = state[max(state)] if state else bytes(8)
+                if len(top) != 8:
+                    rejected.extend(map(int, ids) if len(ids) else [int(change_id)])
+                    continue
+                current = int.from_bytes(top, "big", signed=True)
+                if current + int(lowest) < _LONG_MIN or current + int(highest) > _LONG_MAX:
+                    raise OverflowError(f"counter overflow at or before change {int(change_id)}")
+                value = (current + int(delta)).to_bytes(8, "big", signed=True)
+            state[int(version)] = bytes(value)
+            if len(state) > max(limit, 1):
+                del state[min(state)]
         yield frame(out)
     out = []
     flush(out)
     yield frame(out)
 
 
+def _steps(reasoned: DataFrame) -> DataFrame:
+    """The valid changes, with the version that each writes."""
+    return reasoned.where(F.col("reason").isNull()).select(
+        *COLUMN_KEY, F.col("op").alias("kind"), "change_id", epoch_micros("changed_at").alias("at"),
+        F.when(F.col("op") == "put", F.coalesce("version", epoch_millis("changed_at")))
+        .when(F.col("op") == "increment", epoch_millis("changed_at")).alias("version"),
+        "value", "delta")
+
+
+def _folded(cells: DataFrame, steps: DataFrame, families: DataFrame) -> DataFrame:
+    """The cells that ``steps`` leave of their columns, and the increments that they reject."""
+    start = cells.select(
+        *COLUMN_KEY, F.lit("cell").alias("kind"), F.lit(None).cast("long").alias("change_id"),
+        F.lit(None).cast("long").alias("at"), "version", "value", F.lit(None).cast("long").alias("delta"))
+    log = shorter_log(start.unionByName(steps), max(1, _max_limit(families)))
+    # By a hash of the key: Spark drops a repartition by columns that its input seems to be partitioned by
+    # already, but a union of such inputs does not stay so when small partitions are put together.
+    ordered = (log.join(catalog(families.select("family", "max_versions")), "family")
+               .repartition(F.xxhash64(*COLUMN_KEY))
+               .sortWithinPartitions(*COLUMN_KEY, F.col("at").asc_nulls_first(), F.col("change_id").asc_nulls_first()))
+    # Which numbers mean something follows from ``kind``; without nulls they reach pandas as exact integers.
+    return (ordered.withColumns({c: F.coalesce(c, F.lit(0).cast("long")) for c in ("change_id", "version")}).drop("at")
+            .mapInPandas(_fold_sorted, _FOLD_SCHEMA))
+
+
+def _rejected(reasoned: DataFrame, folded: DataFrame) -> DataFrame:
+    return (reasoned.where(F.col("reason").isNotNull()).select("change_id", "reason")
+            .unionByName(folded.where(F.col("rejected").isNotNull())
+                         .select(F.col("rejected").alias("change_id"), F.lit("not_a_counter").alias("reason"))))
+
+
 def merge_changes(loaded: DataFrame, changes: DataFrame, families: DataFrame,
                   work_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply the change log to loaded cells in (changed_at, change_id) order.
 
     Returns (new cells, rejected changes with reason). Only columns receiving a
-    valid change are folded: their loaded cells and changes are hash-partitioned
-    by column, sorted by time within each task and streamed through
-    ``_fold_sorted``. Untouched columns already satisfy the family limits and
-    pass through unchanged, so the result is a plain union. With ``work_path``
+    valid change are folded: ``shorter_log`` reduces busy columns in several
+    tasks, then each column's cells and changes are sorted by time and streamed
+    through ``_fold_sorted``. Untouched columns already satisfy the family limits
+    and pass through unchanged, so the result is a plain union. With ``work_path``
     the fold's output is written there once and both results read it.
     """
-    fam = catalog(families.select("family", "max_versions"))
     reasoned = change_reasons(changes, families)
-    steps = reasoned.where(F.col("reason").isNull()).select(
-        *COLUMN_KEY, F.col("op").alias("kind"), "change_id", epoch_micros("changed_at").alias("at"),
-        F.when(F.col("op") == "put", F.coalesce("version", epoch_millis("changed_at")))
-        .when(F.col("op") == "increment", epoch_millis("changed_at")).alias("version"),
-        "value", "delta")
+    steps = _steps(reasoned)
     touched = steps.select(*COLUMN_KEY).distinct()
     base = loaded.select(*CELL_COLUMNS)
-    base_touched = base.join(touched, COLUMN_KEY, "left_semi").select(
-        *COLUMN_KEY, F.lit("cell").alias("kind"), F.lit(None).cast("long").alias("change_id"),
-        F.lit(None).cast("long").alias("at"), "version", "value", F.lit(None).cast("long").alias("delta"))
-    ordered = (base_touched.unionByName(steps).join(fam, "family")
-               .repartition(*COLUMN_KEY)
-               .sortWithinPartitions(*COLUMN_KEY, F.col("at").asc_nulls_first(),
-                                     F.col("change_id").asc_nulls_first()))
-    # Which numbers mean something follows from ``kind``; without nulls they reach pandas as exact integers.
-    ordered = ordered.withColumns({c: F.coalesce(c, F.lit(0).cast("long")) for c in ("change_id", "delta")}).drop("at")
-    folded = ordered.mapInPandas(_fold_sorted, _FOLD_SCHEMA)
+    folded = _folded(base.join(touched, COLUMN_KEY, "left_semi"), steps, families)
     if work_path is not None:
         folded.write.mode("overwrite").parquet(f"{work_path}/folded")
         folded = loaded.sparkSession.read.schema(_FOLD_SCHEMA).parquet(f"{work_path}/folded")
     new_cells = folded.where(F.col("rejected").isNull()).select(*CELL_COLUMNS)
-    untouched = base.join(touched, COLUMN_KEY, "left_anti")
-    rejected = (reasoned.where(F.col("reason").isNotNull()).select("change_id", "reason")
-                .unionByName(folded.where(F.col("rejected").isNotNull())
-                             .select(F.col("rejected").alias("change_id"), F.lit("not_a_counter").alias("reason"))))
-    return untouched.unionByName(new_cells), rejected
+    return base.join(touched, COLUMN_KEY, "left_anti").unionByName(new_cells), _rejected(reasoned, folded)
+
+
+def rejected_changes(cells: DataFrame, changes: DataFrame, families: DataFrame) -> DataFrame:
+    """``change_id, reason`` of the changes that a merge into the raw ``cells`` would reject.
+
+    Only increments can be rejected for what a column holds, so no other column is loaded.
+    """
+    reasoned = change_reasons(changes, families)
+    steps = _steps(reasoned)
+    counted = steps.where(F.col("kind") == "increment").select(*COLUMN_KEY).distinct()
+    loaded = load_cells(cells.join(counted, COLUMN_KEY, "left_semi"), families)
+    return _rejected(reasoned, _folded(loaded, steps.join(counted, COLUMN_KEY, "left_semi"), families))

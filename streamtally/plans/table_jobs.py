@@ -46,15 +46,6 @@ def cell_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return ch.cell_quarantine(t.cells, t.cell_families)
 
 
-def _merge(spark: SparkSession, folder: str, work: str):
-    """Load the table to ``work``, then merge the change log into what was written."""
-    t = Tables(spark, folder)
-    families = ch.ensure_table(spark, f"{work}/loaded", t.cell_families)
-    ch.write_cells(ch.load_cells(t.cells, families), f"{work}/loaded", families)
-    loaded = ch.read_cells(spark, f"{work}/loaded")
-    return ch.merge_changes(loaded, t.cell_changes, families, work), families
-
-
 def apply_cell_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the change log into the loaded table; write it as a new version.
 
@@ -62,8 +53,11 @@ def apply_cell_changes(spark: SparkSession, folder: str) -> DataFrame:
     version never overwrites the one being read. Rejected changes go to a
     quarantine. Returns the new table version.
     """
+    t = Tables(spark, folder)
     work = new_work_dir(spark, "apply_cell_changes")
-    (merged, rejected), families = _merge(spark, folder, work)
+    families = ch.ensure_table(spark, f"{work}/loaded", t.cell_families)
+    ch.write_cells(ch.load_cells(t.cells, families), f"{work}/loaded", families)
+    merged, rejected = ch.merge_changes(ch.read_cells(spark, f"{work}/loaded"), t.cell_changes, families, work)
     ch.write_cells(merged, f"{work}/merged", families)
     rejected.write.mode("overwrite").parquet(f"{work}/quarantine")
     return ch.read_cells(spark, f"{work}/merged")
@@ -71,9 +65,8 @@ def apply_cell_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def change_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Changes the merge rejects, each with the first reason that applies."""
-    work = new_work_dir(spark, "change_quarantine")
-    (_, rejected), _ = _merge(spark, folder, work)
-    return rejected
+    t = Tables(spark, folder)
+    return ch.rejected_changes(t.cells, t.cell_changes, t.cell_families)
 
 
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:

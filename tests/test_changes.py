@@ -2,6 +2,7 @@
 on small hand-made tables."""
 
 import datetime as dt
+import random
 from collections import Counter
 
 import pytest
@@ -30,6 +31,58 @@ def test_merge_matches_literal_order(spark, folder):
     assert_same_rows(rows_of(table_jobs.change_quarantine(spark, path)), Counter(rejected.items()))
 
 
+def _literal(cells, log, limit):
+    """What a column holds after its changes, one by one, and the increments that it rejects."""
+    state, rejected = dict(cells), set()
+    for change_id, op, version, value, delta, at in sorted(log, key=lambda c: (c[5], c[0])):
+        if op == "delete":
+            state = {}
+        elif op == "put":
+            state[at if version is None else version] = value
+        elif state and len(state[max(state)]) != 8:
+            rejected.add(change_id)
+        else:
+            state[at] = long8((int.from_bytes(state[max(state)], "big", signed=True) if state else 0) + delta)
+    return dict(sorted(state.items(), reverse=True)[:limit]), rejected
+
+
+def test_a_busy_column_is_merged_from_shortened_slices(spark, families, monkeypatch):
+    monkeypatch.setattr(ch, "LOG_SLICE_MICROS", 40_000)
+    rng, cells, changes, wanted, dropped = random.Random(7), [], [], {}, set()
+    for column in range(60):
+        key, family, limit = f"r{column}".encode(), *(("f1", 3), ("f2", 1))[column % 2]
+        # Mostly increments, or a mix with old and future versions, text and deletions.
+        share, last = rng.choice([0.98, 0.7]), rng.choice([60, 400])
+        start = {rng.randrange(-50, 200): rng.choice([long8(5), b"text"]) for _ in range(rng.randrange(limit + 1))}
+        log = []
+        for _ in range(300):
+            at = rng.randrange(last)
+            op = "increment" if rng.random() < share else rng.choice(["put", "put", "put", "delete"])
+            version = rng.choice([None, at - 20, at + 30, at]) if op == "put" else None
+            log.append((len(changes) + len(log), op, version, rng.choice([long8(9), long8(-3), b"x"]) if op == "put" else None, rng.randrange(-9, 9), at))
+        state, rejected = _literal(start, log, limit)
+        wanted |= {(key, family, v): x for v, x in state.items()}
+        dropped |= rejected
+        cells += [(key, family, b"c1", v, x) for v, x in start.items()]
+        changes += [(i, op, key, family, b"c1", v, x, d, dt.datetime.fromtimestamp(at / 1000, dt.timezone.utc)) for i, op, v, x, d, at in log]
+    log = spark.createDataFrame(changes, CHANGES)
+    merged, rejected = ch.merge_changes(spark.createDataFrame(cells, CELLS), log, families)
+    assert {(bytes(r.row_key), r.family, r.version): bytes(r.value) for r in merged.collect()} == wanted
+    assert sorted(r.change_id for r in rejected.collect()) == sorted(dropped)
+    counts = ch.shorter_log(ch._steps(ch.change_reasons(log.where("row_key = 'r0'"), families)), 3).count()
+    assert counts < 300
+
+
+def test_a_sum_that_overflows_on_the_way_fails(spark, families):
+    top = (1 << 63) - 1
+    changes = [(k, "increment", b"w", "f1", b"c1", None, None, d, dt.datetime(2026, 1, 1)) for k, d in enumerate([top, 1, -1])]
+    nothing = spark.createDataFrame([], CELLS)
+    with pytest.raises(Exception, match="overflow"):
+        ch.merge_changes(nothing, spark.createDataFrame(changes, CHANGES), families)[0].collect()
+    kept = ch.merge_changes(nothing, spark.createDataFrame([changes[0], changes[2]], CHANGES), families)[0].collect()
+    assert [bytes(r.value) for r in kept] == [long8(top - 1)]
+
+
 @pytest.fixture
 def f6(spark):
     """The versions-and-changes table: numbers are 8-byte longs."""
@@ -126,7 +179,6 @@ def test_write_to_undeclared_family_fails(spark, families, tmp_path):
 
 
 def test_merge_orders_by_time_then_id(spark, families):
-    import datetime as dt
     t0 = dt.datetime(2026, 3, 2, 0, 0, 0)
     base = spark.createDataFrame([(b"w", "f1", b"c1", 5, long8(10))], CELLS)
     changes = spark.createDataFrame([
