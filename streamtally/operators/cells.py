@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions import decode_utf8, render_value
-from .common import catalog
+from .common import catalog, with_next
 
 COLUMN_KEY = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "version", "value"]
@@ -61,6 +61,29 @@ def scan_as_of(cells: DataFrame, at_millis: int) -> DataFrame:
     return newest_cells(cells.where(F.col("version") <= F.lit(at_millis)))
 
 
+# Versions of one column that are put in order by one task: about three days in milliseconds.
+VERSION_CHUNK = 1 << 28
+
+
+def table_history(*exports: DataFrame) -> DataFrame:
+    """Every version that any export has of a column, with the time until which it was the newest.
+
+    Cells with a null in any field are left out. At one version the greatest value is kept.
+    ``valid_to`` is the next higher version of the column, null for its newest.
+    """
+    cells = exports[0].select(*CELL_COLUMNS)
+    for export in exports[1:]:
+        cells = cells.unionByName(export.select(*CELL_COLUMNS))
+    versions = newest_cells(cells.dropna(), key=CELL_COLUMNS[:4])
+    return with_next(versions, COLUMN_KEY, "version", VERSION_CHUNK, "valid_to").select(*CELL_COLUMNS, "valid_to")
+
+
+def history_as_of(history: DataFrame, at_millis: int) -> DataFrame:
+    """The table as it stood at ``at_millis``: the rows of its history that were valid then."""
+    valid = (F.col("version") <= at_millis) & (F.col("valid_to").isNull() | (F.col("valid_to") > at_millis))
+    return history.where(valid).select(*CELL_COLUMNS)
+
+
 def top_versions(cells: DataFrame, limit) -> DataFrame:
     """Each column's ``limit`` highest distinct versions, one value per version.
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from ..functions import batch_of, decode_utf8, epoch_millis, floor_div, parse_stamp
 from ..functions.time import BATCH_MILLIS
-from .common import catalog
+from .common import catalog, nearest_ranks
 
 PARTITION_KEY = ["topic", "partition"]
 
@@ -213,22 +213,14 @@ def producer_delay_stats(records: DataFrame) -> DataFrame:
     """Per topic: stamped records and the min, nearest-rank p50 and p99, max and
     mean of their delay.
 
-    Percentiles are exact: delays are counted per distinct value (a partial
-    aggregate), a running count per topic is taken over the distinct values in
-    order, and the p-th percentile is the least delay whose running count
-    reaches p% of the records, compared in integers.
+    Percentiles are exact, see ``nearest_ranks``.
     """
     d = stamped_delays(records)
     totals = d.groupBy("topic").agg(
         F.count(F.lit(1)).alias("stamped"), F.min("delay_ms").alias("min_ms"),
         F.max("delay_ms").alias("max_ms"), F.avg("delay_ms").alias("mean_ms"))
-    hist = d.groupBy("topic", "delay_ms").agg(F.count(F.lit(1)).alias("_n"))
-    running = hist.withColumn("_le", F.sum("_n").over(
-        Window.partitionBy("topic").orderBy("delay_ms").rowsBetween(Window.unboundedPreceding, 0)))
-    ranked = running.join(totals.select("topic", "stamped"), "topic").groupBy("topic").agg(
-        F.min(F.when(F.col("_le") * 100 >= F.col("stamped") * 50, F.col("delay_ms"))).alias("p50_ms"),
-        F.min(F.when(F.col("_le") * 100 >= F.col("stamped") * 99, F.col("delay_ms"))).alias("p99_ms"))
-    return totals.join(ranked, "topic").select(
+    ranked = nearest_ranks(d, ["topic"], "delay_ms", {"p50_ms": 50, "p99_ms": 99})
+    return totals.join(ranked, "topic", "left").select(
         "topic", "stamped", "min_ms", "p50_ms", "p99_ms", "max_ms", "mean_ms")
 
 
@@ -276,3 +268,39 @@ def batch_throughput(records: DataFrame) -> DataFrame:
                 F.sum(F.coalesce("bytes", F.lit(0))).cast("long").alias("bytes"),
                 F.sum(F.coalesce("tokens", F.lit(0))).cast("long").alias("tokens"),
                 F.sum(F.col("bytes").isNull().cast("long")).alias("null_values")))
+
+
+def renumbered(records: DataFrame) -> DataFrame:
+    """Records with ``new_offset``: 0, 1, 2 and so on in each partition, in the order of their offsets.
+
+    Records are counted by chunks of offsets, so that a partition is numbered in several tasks.
+    """
+    chunked = records.withColumn("_chunk", floor_div("offset", OFFSET_CHUNK))
+    before = Window.partitionBy(*PARTITION_KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (chunked.groupBy(*PARTITION_KEY, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+              .select(*PARTITION_KEY, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
+    place = F.row_number().over(Window.partitionBy(*PARTITION_KEY, "_chunk").orderBy("offset"))
+    return (chunked.withColumn("_place", place).join(starts, [*PARTITION_KEY, "_chunk"])
+            .withColumn("new_offset", (F.col("_start") + F.col("_place") - 1).cast("long")).drop("_chunk", "_place", "_start"))
+
+
+def moved_positions(commits: DataFrame, moved: DataFrame, topics: DataFrame) -> DataFrame:
+    """Each group's position after its records got new offsets: it reads what it would have read before.
+
+    ``moved`` has ``offset`` and ``new_offset`` of every record. A position outside the
+    partition's old offsets resumes at the end.
+    """
+    declared = commits.join(catalog(topics.select("topic", "partitions")), "topic").where((F.col("partition") >= 0) & (F.col("partition") < F.col("partitions")))
+    positions = latest_commits(declared).join(catalog(offset_bounds(moved)), PARTITION_KEY, "left")
+    in_range = F.coalesce(F.col("committed").between(F.col("earliest"), F.col("latest")), F.lit(False))
+    # The first record at or after a position has its new offset. It lies in the position's own chunk or opens a later one.
+    chunks = moved.groupBy(*PARTITION_KEY, floor_div("offset", OFFSET_CHUNK).alias("_chunk")).agg(F.min("new_offset").alias("_first"))
+    asked = positions.where(in_range).select("group_id", *PARTITION_KEY, "committed", floor_div("committed", OFFSET_CHUNK).alias("_at"))
+    later = asked.join(chunks, PARTITION_KEY).where(F.col("_chunk") > F.col("_at")).select("group_id", *PARTITION_KEY, F.col("_first").alias("_new"))
+    own = (moved.withColumn("_at", floor_div("offset", OFFSET_CHUNK)).join(asked, [*PARTITION_KEY, "_at"]).where(F.col("offset") >= F.col("committed"))
+           .select("group_id", *PARTITION_KEY, F.col("new_offset").alias("_new")))
+    found = later.union(own).groupBy("group_id", *PARTITION_KEY).agg(F.min("_new").alias("_new"))
+    records = F.coalesce("records", F.lit(0)).cast("long")
+    return (positions.withColumn("in_range", in_range).join(found, ["group_id", *PARTITION_KEY], "left")
+            .withColumn("new_position", F.coalesce("_new", records))
+            .select("group_id", *PARTITION_KEY, F.col("committed").alias("old_position"), "in_range", "new_position", (records - F.col("new_position")).alias("unread")))

@@ -8,7 +8,7 @@ from ..operators import cells as cl, changes as ch, reports, words
 from ..operators.common import with_global_position
 from ..operators.records import declared_records
 from ..functions import decode_utf8
-from ..schemas import CELLS, ROW_SNAPSHOTS
+from ..schemas import CELLS, HISTORY, ROW_SNAPSHOTS
 from ..session import new_work_dir
 from ..sources import Tables
 
@@ -111,6 +111,13 @@ def scan_as_of(spark: SparkSession, folder: str, at_millis: int = AS_OF_MILLIS)
     return cl.scan_as_of(_cells(spark, folder), at_millis)
 
 
+def table_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One written history of the table from all its exports, from which any past state is a filter."""
+    t, out = Tables(spark, folder), f"{new_work_dir(spark, 'table_history')}/history"
+    cl.table_history(t.cells, t.counter_exports, cl.flatten_cells(t.row_snapshots)).write.parquet(out)
+    return spark.read.schema(HISTORY).parquet(out)
+
+
 def get_rows(spark: SparkSession, folder: str, max_versions: int = 2) -> DataFrame:
     """Every column of the rows named in the change log, up to N newest versions."""
     t = Tables(spark, folder)

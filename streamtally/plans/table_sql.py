@@ -36,6 +36,13 @@ SCAN_FAMILY_SQL = newest("SELECT * FROM cells WHERE family = 'f2'")
 SCAN_COLUMN_SQL = newest("SELECT * FROM cells WHERE family = 'f2' AND qualifier = 'c1'::BLOB")
 SCAN_AS_OF_SQL = newest("SELECT * FROM cells WHERE version <= 1772409600000")
 
+TABLE_HISTORY_SQL = f"""
+SELECT *, lead(version) OVER (PARTITION BY row_key, family, qualifier ORDER BY version) AS valid_to FROM (
+  SELECT row_key, family, qualifier, version, max(value) AS value
+  FROM (SELECT {_CELL} FROM cells UNION ALL SELECT {_CELL} FROM counter_exports UNION ALL SELECT {_CELL} FROM ({FLATTEN_SNAPSHOTS}))
+  WHERE family IS NOT NULL AND qualifier IS NOT NULL AND version IS NOT NULL AND value IS NOT NULL GROUP BY ALL)
+"""
+
 GET_ROWS_SQL = f"""
 WITH v AS (SELECT row_key, family, qualifier, version, max(value) AS value FROM cells
            WHERE row_key IN (SELECT row_key FROM cell_changes) GROUP BY ALL)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions import decode_utf8, token_count
 from ..operators import records as rec
-from ..operators import sketches, topics as top
-from ..schemas import RECORDS
+from ..operators import read_delay, sketches, topics as top
+from ..schemas import MOVED_RECORDS, RECORDS
 from ..session import new_work_dir
 from ..sources import Tables
 from ..sources.sinks import stamped_key, topic_publish
@@ -124,6 +124,24 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     return top.consumer_lag(t.consumer_commits, rec.declared_records(t.messages, t.topics, columns=()))
 
 
+def consumer_read_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How long records wait until each consumer group has read them."""
+    t = Tables(spark, folder)
+    return read_delay.consumer_read_delay(_declared(spark, folder, columns=("ts",)), t.consumer_commits)
+
+
+def migrate_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Move all topics to a cluster where offsets start at 0, and translate the groups' positions.
+
+    The records are written first, each once with its new offset, then the new positions.
+    """
+    t, work = Tables(spark, folder), new_work_dir(spark, "migrate_topics")
+    top.renumbered(rec.declared_records(t.messages, t.topics)).write.partitionBy("topic").parquet(f"{work}/records")
+    moved = spark.read.schema(MOVED_RECORDS).parquet(f"{work}/records")
+    top.moved_positions(t.consumer_commits, moved, t.topics).write.parquet(f"{work}/positions")
+    return spark.read.parquet(f"{work}/positions")
+
+
 def partition_skew(spark: SparkSession, folder: str) -> DataFrame:
     """Records, bytes and share of its topic for every declared partition."""
     t = Tables(spark, folder)

@@ -169,3 +169,28 @@ SELECT topic, interval_id, count(*) AS records, count(*) FILTER (WHERE lag >= 0)
        greatest(max(lag), 0)::BIGINT AS max_lag_ms
 FROM l GROUP BY ALL
 """
+
+CONSUMER_READ_DELAY_SQL = f"""
+WITH r AS (SELECT topic, "partition", "offset", ts FROM ({declared_records()})),
+e AS (SELECT topic, "partition", max("offset") + 1 AS latest FROM r GROUP BY ALL),
+g AS (SELECT DISTINCT group_id, topic, "partition" FROM consumer_commits),
+c AS (SELECT c.* FROM consumer_commits c JOIN e USING (topic, "partition") WHERE committed_offset BETWEEN 0 AND latest),
+d AS (SELECT g.group_id, r.topic, r."partition", r."offset",
+             min({epoch_ms('c.committed_at')}) - min({epoch_ms('r.ts')}) AS delay
+      FROM r JOIN g USING (topic, "partition") LEFT JOIN c ON c.group_id = g.group_id AND c.topic = r.topic
+        AND c."partition" = r."partition" AND c.committed_at >= r.ts AND c.committed_offset > r."offset" GROUP BY ALL)
+SELECT group_id, topic, "partition", count(*) AS records, count(*) - count(delay) AS unread,
+       quantile_disc(delay, 0.5) AS p50_ms, quantile_disc(delay, 0.99) AS p99_ms, max(delay) AS max_ms
+FROM d GROUP BY ALL
+"""
+
+MIGRATE_TOPICS_SQL = f"""
+WITH r AS (SELECT topic, "partition", "offset" FROM ({declared_records()})),
+b AS (SELECT topic, "partition", min("offset") AS lo, max("offset") + 1 AS hi, count(*) AS n FROM r GROUP BY ALL),
+p AS (SELECT group_id, c.topic, c."partition", max(struct_pack(a := committed_at, o := committed_offset)).o AS pos
+      FROM consumer_commits c JOIN topics t ON c.topic = t.topic WHERE c."partition" >= 0 AND c."partition" < t.partitions GROUP BY ALL),
+q AS (SELECT p.*, coalesce(pos BETWEEN lo AND hi, false) AS ok, coalesce(n, 0) AS n FROM p LEFT JOIN b USING (topic, "partition"))
+SELECT group_id, topic, "partition", pos AS old_position, ok AS in_range, x AS new_position, n - x AS unread FROM (
+  SELECT q.*, CASE WHEN ok THEN (SELECT count(*) FROM r WHERE r.topic = q.topic AND r."partition" = q."partition" AND r."offset" < pos)
+                   ELSE n END AS x FROM q)
+"""

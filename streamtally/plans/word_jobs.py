@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions import batch_of, decode_utf8
-from ..operators import bursts, counters, records as rec, reports, sketches, words
+from ..operators import bursts, counters, periods, records as rec, reports, sketches, words
 from ..schemas import BATCH_COUNTS
 from ..session import new_work_dir
 from ..sources import Tables
@@ -196,3 +196,27 @@ def table_word_count(spark: SparkSession, folder: str, column: str = "f2:c1") ->
     Only the named column is read: both filters reach the Parquet scan.
     """
     return words.table_word_count(Tables(spark, folder).cells, column)
+
+
+def _hourly_text(spark: SparkSession, folder: str, topic: str) -> DataFrame:
+    return periods.with_hour(topic_text(spark, folder, topic, keep=("ts",))).select("hour", "value")
+
+
+def top_words_by_period(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """The words that dominate a topic in any period of 1, 6, 24 or 72 hours.
+
+    Writes a summary per hour, from which every period is answered.
+    """
+    path = f"{new_work_dir(spark, 'top_words_by_period')}/hours"
+    periods.hour_totals(_hourly_text(spark, folder, topic)).write.parquet(path)
+    return periods.top_words_by_period(spark.read.parquet(path))
+
+
+def vocabulary_by_period(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """How many different words a topic used in any period, and how many of them the period before did not have.
+
+    Writes a sketch per hour, from which every period is answered.
+    """
+    path = f"{new_work_dir(spark, 'vocabulary_by_period')}/hours"
+    periods.hour_sketches(_hourly_text(spark, folder, topic)).write.parquet(path)
+    return periods.vocabulary_by_period(spark.read.parquet(path))

@@ -16,6 +16,9 @@ MESSAGES = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
+# The same records with the offsets that they get in another cluster.
+MOVED_RECORDS = T.StructType([*MESSAGES.fields, T.StructField("new_offset", T.LongType())])
+
 # Lines received on a text socket.
 SOCKET_LINES = T.StructType([
     T.StructField("arrived", T.TimestampType()),
@@ -31,6 +34,9 @@ CELLS = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
+# Cell versions with the time until which each was the newest of its column.
+HISTORY = T.StructType([*CELLS.fields, T.StructField("valid_to", T.LongType())])
+
 _VERSION = T.StructType([T.StructField("version", T.LongType()), T.StructField("value", T.BinaryType())])
 _COLUMN = T.StructType([T.StructField("qualifier", T.BinaryType()),
                         T.StructField("versions", T.ArrayType(_VERSION))])
