@@ -25,11 +25,11 @@ def token_count(text: Column) -> Column:
 
 
 def _weight(level: str, weights: Mapping[str, float]) -> Column:
-    """The weight of a branch: as given, else 1 where no weights are given, else the least given one."""
+    """The weight of a branch: as given, else the least given one above 0, else 1."""
     if not weights:
         return F.lit(1.0)
     table = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
-    return F.coalesce(F.element_at(table, F.col(level)), F.lit(float(min(weights.values()))))
+    return F.coalesce(F.element_at(table, F.col(level)), F.lit(float(min([w for w in weights.values() if w > 0], default=1))))
 
 
 def _divided(branches: DataFrame, parents: list[str], level: str) -> DataFrame:
@@ -50,13 +50,15 @@ def _divided(branches: DataFrame, parents: list[str], level: str) -> DataFrame:
 
 
 def budgets(supplies: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]], share: float, epochs: float) -> DataFrame:
-    """The ``budget`` and ``supply`` in tokens of each leaf.
+    """The ``budget`` in tokens of each leaf. Leaves in a branch of weight 0 get none and are left out.
 
     ``supplies`` has one row of ``tokens`` per leaf. The whole budget is ``share`` of all
     tokens; a leaf can supply its tokens ``epochs`` times.
     """
     levels = list(levels)
     leaves = supplies.withColumn("supply", F.col("tokens") * F.lit(float(epochs)))
+    for level in levels:
+        leaves = leaves.where(_weight(level, weights.get(level, {})) > 0)
     divided = supplies.agg((F.sum("tokens") * F.lit(float(share))).alias("budget"))
     for depth, level in enumerate(levels):
         above, names = levels[:depth], levels[: depth + 1]

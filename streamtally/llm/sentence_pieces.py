@@ -62,8 +62,12 @@ def _merges(scores: dict[str, float]) -> list[tuple[str, str]]:
     return [(left, right) for _, _, left, right in sorted(found, key=lambda m: m[:2])]
 
 
-def tokenizer(model: bytes) -> Tokenizer:
-    """Build the pipeline that encodes and decodes as the given SentencePiece model does."""
+def tokenizers(model: bytes) -> tuple[Tokenizer, Tokenizer, dict[int, int]]:
+    """The pipelines that encode and decode as the given SentencePiece model does.
+
+    Where the first cannot give bytes for unknown characters itself, the third has the id of
+    each byte, and under -1 that of the unknown piece.
+    """
     pieces, trainer, normalizer = [], {}, {}
     for number, value in _fields(model):
         if number == 1:
@@ -77,8 +81,8 @@ def tokenizer(model: bytes) -> Tokenizer:
     fallback, prefix = bool(trainer.get(35, 0)), bool(normalizer.get(3, 1))
     usable = {piece: score for piece, score, kind in pieces if kind in (NORMAL, OWN)}
     if trainer.get(3, UNIGRAM) == UNIGRAM:
-        # Pieces that never come from a text get a score that no path can afford.
-        core = models.Unigram([(p, s if k in (NORMAL, OWN, UNKNOWN, BYTE) else -1e6) for p, s, k in pieces], unknown, fallback)
+        # Other pieces never come from a text. Normalised texts have no space, so a name with one matches nothing.
+        core = models.Unigram([(p, s) if k in (NORMAL, OWN) else (f" {i}", 0.0) for i, (p, s, k) in enumerate(pieces)], unknown, False)
     elif trainer[3] == BPE:
         core = models.BPE({p: i for i, (p, _, _) in enumerate(pieces)}, _merges(usable), unk_token=pieces[unknown][0],
                           fuse_unk=True, byte_fallback=fallback)
@@ -94,27 +98,43 @@ def tokenizer(model: bytes) -> Tokenizer:
     out.add_tokens([AddedToken(p, normalized=False) for p, _, kind in pieces if kind == OWN])
     out.decoder = decoders.Sequence([decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse(),
                                      *([decoders.Strip(" ", 1, 0)] if prefix else [])])
-    return out
+    if trainer.get(3, UNIGRAM) == BPE:
+        return out, out, {}
+    back = Tokenizer(models.BPE({p: i for i, (p, _, _) in enumerate(pieces)}, []))
+    back.decoder = out.decoder
+    return out, back, {int(p[3:5], 16): i for i, (p, _, kind) in enumerate(pieces) if kind == BYTE} | {-1: unknown} if fallback else {}
 
 
 @dataclass(frozen=True)
 class Pieces:
-    """A pipeline in the Tokenizers library's own form, and how it treats words.
+    """Pipelines in the Tokenizers library's own form, and how they treat words and unknown characters.
 
     ``by_word`` says that words can be encoded one by one; ``prefix`` is what goes before a text.
     """
 
     pipeline: str
+    decoder: str
+    bytes_: dict[int, int]
     by_word: bool
     prefix: str
 
+    def _ids(self, own: Tokenizer, texts: list[str]) -> list[list[int]]:
+        if not self.bytes_:
+            return [e.ids for e in own.encode_batch_fast(texts, add_special_tokens=False)]
+        unknown = self.bytes_[-1]
+        # The token of an unknown piece is the text that it stands for.
+        return [e.ids if unknown not in e.ids else
+                [i for k, t in zip(e.ids, e.tokens) for i in ([self.bytes_[b] for b in t.encode()] if k == unknown else [k])]
+                for e in own.encode_batch(texts, add_special_tokens=False)]
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all texts; where each text's ids start, with their number at the end; which texts they decode to."""
         own = Tokenizer.from_str(self.pipeline)
+        back_again = own if self.decoder == self.pipeline else Tokenizer.from_str(self.decoder)
         if not self.by_word:
             texts = [t or "" for t in column.to_pylist()]
-            lists = [e.ids for e in own.encode_batch_fast(texts, add_special_tokens=False)]
-            back = own.decode_batch(lists, skip_special_tokens=False)
+            lists = self._ids(own, texts)
+            back = back_again.decode_batch(lists, skip_special_tokens=False)
             return *_joined(lists), np.array([t == b for t, b in zip(texts, back)], dtype=bool)
         own.normalizer = normalizers.Replace(" ", SPACE)
         data, offsets = text_buffers(column)
@@ -130,9 +150,9 @@ class Pieces:
             new = ~np.isin(distinct, known, assume_unique=True)
             at, raw = example[new], part.tobytes()
             words = [(self.prefix if f else "") + raw[a:b].decode() for a, b, f in zip(start[at].tolist(), end[at].tolist(), first[at].tolist())]
-            lists = [e.ids for e in own.encode_batch_fast(words, add_special_tokens=False)]
+            lists = self._ids(own, words)
             # The decoder drops the prefix of whatever it is given.
-            bad = [w[len(self.prefix):] != b for w, b in zip(words, own.decode_batch(lists, skip_special_tokens=False))]
+            bad = [w[len(self.prefix):] != b for w, b in zip(words, back_again.decode_batch(lists, skip_special_tokens=False))]
             more, starts = _joined(lists)
             order = np.argsort(known := np.append(known, distinct[new]))
             known, place = known[order], np.append(place, starts[:-1] + len(pool))[order]
@@ -180,7 +200,8 @@ def load(path: str) -> Pieces:
     names = [original.id_to_piece(i) for i in range(original.get_piece_size())]
     normalizer = next((dict(_fields(value)) for number, value in _fields(model) if number == 3), {})
     by_word = not normalizer.get(2) and not normalizer.get(4, 1) and not any(SPACE in p.lstrip(SPACE) for p in names)
-    pieces = Pieces(tokenizer(model).to_str(), by_word, " " if normalizer.get(3, 1) else "")
+    forth, back, bytes_ = tokenizers(model)
+    pieces = Pieces(forth.to_str(), back.to_str(), bytes_, by_word, " " if normalizer.get(3, 1) else "")
     probes = PROBES + [name.replace(SPACE, " ") for name in names]
     ids, starts, _ = pieces.encode(pa.array(probes))
     for k, wanted in enumerate(original.encode(probes, num_threads=1)):
@@ -210,7 +231,7 @@ def decoded(ids: Column, pieces: Pieces) -> Column:
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
         lists = column.to_pylist()
-        back = Tokenizer.from_str(pieces.pipeline).decode_batch([x or [] for x in lists], skip_special_tokens=False)
+        back = Tokenizer.from_str(pieces.decoder).decode_batch([x or [] for x in lists], skip_special_tokens=False)
         return pa.array([None if x is None else t for x, t in zip(lists, back)], pa.string())
 
     return decode(ids)

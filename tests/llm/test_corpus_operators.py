@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import struct
 from collections import Counter, defaultdict
 
 import pytest
@@ -147,6 +148,35 @@ def test_shortages_go_to_siblings_first(spark):
     assert {r.repeats for r in _mix(df, share=2.0, epochs=2.0).collect()} == {2}
 
 
+def plain_budgets(tree, weights, budget, epochs):
+    """Budgets of the leaves of a tree of token counts, ``{name: tree or tokens}``."""
+    def supply(node):
+        return sum(supply(x) for k, x in node.items() if weights[k] > 0) if isinstance(node, dict) else node * epochs
+
+    if not isinstance(tree, dict):
+        return [min(budget, supply(tree))]
+    open_, given = {k for k in tree if weights[k] > 0 and supply(tree[k]) > 0}, dict.fromkeys(tree, 0)
+    while open_:
+        price = (budget - sum(given.values())) / sum(weights[k] for k in open_)
+        full = {k for k in open_ if supply(tree[k]) <= price * weights[k]}
+        given |= {k: supply(tree[k]) for k in full} if full else {k: price * weights[k] for k in open_}
+        open_ = open_ - full if full else set()
+    return [b for k, x in tree.items() for b in plain_budgets(x, weights, given[k], epochs)]
+
+
+def test_budgets_of_random_trees(spark):
+    rng = random.Random(9)
+    for share in (0.3, 0.9):
+        weights = {f"{level}{k}": rng.choice([0, 1, 2, 5.5]) for level in "ab" for k in range(4)}
+        tree = {f"a{k}": {f"b{n}": rng.choice([0, 10, 300, 4000]) for n in range(4)} for k in range(4)}
+        leaves = [(a, b, n) for a, x in tree.items() for b, n in x.items()]
+        found = mixing.budgets(spark.createDataFrame(leaves, "a string, b string, tokens long"), ["a", "b"],
+                               {level: {k: w for k, w in weights.items() if k[0] == level} for level in "ab"}, share, 1.0)
+        got = {(r.a, r.b): r.budget for r in found.collect()}
+        for (a, b, _), wanted in zip(leaves, plain_budgets(tree, weights, share * sum(n for *_, n in leaves), 1.0)):
+            assert got.get((a, b), 0) == pytest.approx(wanted)
+
+
 def test_odd_rows_are_mixed(spark):
     assert _mix(documents(spark)).count() == len(odd_rows())
 
@@ -161,6 +191,37 @@ def test_pieces_match_the_original_library(spark):
         assert r.e.same is (None if r.text is None else True) and r.back == (r.text or "")
 
 
+def _field(number, value):
+    """One field of a protobuf message: a number, a score or bytes."""
+    def varint(n):
+        return bytes([n & 127 | 128]) + varint(n >> 7) if n > 127 else bytes([n])
+    if isinstance(value, float):
+        return varint(number << 3 | 5) + struct.pack("<f", value)
+    return varint(number << 3) + varint(value) if isinstance(value, int) else varint(number << 3 | 2) + varint(len(value)) + value
+
+
+@pytest.mark.parametrize("fallback", [0, 1])
+@pytest.mark.parametrize("spanning", [False, True])
+def test_unigram_models_match_the_original_library(spark, tmp_path, fallback, spanning):
+    import sentencepiece
+    # A made-up model: scores for single letters and for some words, one of them over two words.
+    words_ = ["▁", "▁the", "the", "▁then", "en", "n", "t", "h", "e", "r", "a", "▁a", "er", "<", ">", "s", "u", "k", "0", "x", "4", "1", "é"] + ["▁a▁the"] * spanning
+    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3)] + [(f"<0x{b:02X}>", 0.0, 6) for b in range(256)] * fallback
+    pieces += [(w, -2.0 - 0.37 * k, 1) for k, w in enumerate(words_)]
+    model = b"".join(_field(1, _field(1, p.encode()) + _field(2, s) + _field(3, k)) for p, s, k in pieces)
+    model += _field(2, _field(3, 1) + _field(35, fallback)) + _field(3, _field(1, b"identity") + _field(3, 1) + _field(4, 0) + _field(5, 1))
+    path = str(tmp_path / "unigram.model")
+    with open(path, "wb") as file:
+        file.write(model)
+    found, original = sentence_pieces.load(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    rng = random.Random(3)
+    texts = ["".join(rng.choices([*"then ra", "é", "数", "🙂", "<unk>", "<s>", "<0x41>", " the", "  "], k=30)) for _ in range(200)] + ["", " ", "<unk>", "<0x41>", "</s>"]
+    df = documents(spark, list(enumerate(texts))).select("text", sentence_pieces.encoded(F.col("text"), found).alias("e"))
+    for r in df.withColumn("back", sentence_pieces.decoded(F.col("e.ids"), found)).collect():
+        assert r.e.ids == original.encode(r.text)
+        assert r.e.same == (r.back == r.text) and (r.e.same or not fallback)
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_language_model(spark, order):
     rng = random.Random(2)
