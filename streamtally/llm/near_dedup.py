@@ -20,7 +20,8 @@ from .corpus import written
 from .hashing import slices
 from .minhash import Settings, set_name, shingle_sets, signatures
 
-BLOCK = 4096
+# What one comparison holds at most: nodes, and shingles of all its nodes unless a single one has more.
+BLOCK, BLOCK_SHINGLES = 4096, 1 << 19
 
 
 def _sets(text: Column, set_id: Column, s: Settings) -> Column:
@@ -84,18 +85,20 @@ def near_duplicates(documents: DataFrame, settings: Settings = Settings()) -> Da
     signed = written(documents.select("doc_id", signatures(F.col("text"), s).alias("s")).select(
         "doc_id", "s.*", F.xxhash64("s.set_id").alias("node")), "near-dedup")
     nodes = (signed.where("n > 0").groupBy("node").agg(
-        F.min("doc_id").alias("first_doc"), F.min("set_id").alias("set_id"), F.first("bands").alias("bands"), F.first("minima").alias("minima")))
+        F.min("doc_id").alias("first_doc"), F.first("n").alias("n"), F.min("set_id").alias("set_id"), F.first("bands").alias("bands"), F.first("minima").alias("minima")))
     banded = written(nodes.select("node", F.explode("bands").alias("band")), "near-dedup")
     shared = banded.groupBy("band").agg(F.min("node").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
     met = written(banded.join(shared.select("band", "least"), "band").select(F.col("least").alias("pivot"), "node").distinct(), "near-dedup")
 
     # The full sets of the nodes that met any other, from one document of each.
-    wanted = nodes.drop("bands").join(met.select("node").distinct(), "node", "left_semi")
+    wanted = nodes.drop("bands", "n").join(met.select("node").distinct(), "node", "left_semi")
     texts = documents.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("first_doc")))
     sets = written(texts.select("node", "minima", _sets(F.col("text"), F.col("set_id"), s).alias("shingles"))
                    .where("shingles IS NOT NULL").dropDuplicates(["node"]), "near-dedup")
 
-    sizes = met.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    # The hash deals out sizes unevenly, so blocks are planned half full.
+    sizes = met.join(nodes.select("node", "n"), "node").groupBy("pivot").agg(
+        F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.floor(2 * F.sum("n") / BLOCK_SHINGLES), F.lit(1)).alias("blocks"))
     blocked = met.join(sizes, "pivot").withColumn("block", F.pmod(F.xxhash64("node", "pivot"), F.col("blocks")))
     # The least node is in every block of its group.
     everywhere = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))

@@ -1,7 +1,8 @@
 """Toxicity by a linear classifier on character n-grams scaled by naive Bayes log-count ratios.
 
 A text's features are the distinct n-grams of its bytes, in lower case and with ASCII
-punctuation and white space as spaces. Each is scaled by the logarithm of how much likelier it
+punctuation and white space as spaces. Short ones hold parts of words, long ones how words begin
+and end. Each is scaled by the logarithm of how much likelier it
 is in texts labelled 1 than in texts labelled 0, and a logistic regression is fitted on the
 scaled features.
 """
@@ -30,8 +31,8 @@ class Settings:
     """
 
     per_class: int = 3000
-    size: int = 5
-    bits: int = 20
+    sizes: tuple[int, ...] = (5, 8)
+    bits: int = 21
     smoothing: float = 10.0
     least_ratio: float = 2.0
     penalty: float = 1e-4
@@ -46,8 +47,8 @@ _PLAIN[[*range(48), *range(58, 65), *range(91, 97), *range(123, 128)]] = 32
 def features(row: np.ndarray, s: Settings, marks: np.ndarray) -> np.ndarray:
     """The distinct features of one text. ``marks`` has a zero for each feature and is left so."""
     row, parts = np.concatenate([[32], _PLAIN[row], [32]]).astype(np.uint8), []
-    for start in range(0, max(1, len(row) - s.size + 1), SLICE_BYTES):
-        found = grams(row[start : start + SLICE_BYTES + s.size - 1], s.size, s.bits)
+    for start in range(0, len(row), SLICE_BYTES):
+        found = np.concatenate([grams(row[start : start + SLICE_BYTES + size - 1], size, s.bits) for size in s.sizes])
         # Of equal features, the position written last stays.
         place = np.arange(1, len(found) + 1, dtype=np.int32)
         marks[found] = place
