@@ -28,13 +28,15 @@ def _those(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: no text, or no letter in it."""
+    """Drop documents without a language: no text, or no letter in it. Others without a label get the language found."""
     _text_batches(spark, 1000)
     model = language_id.train(docs, docs.select("doc_id", F.col("lang").alias("label")))
     if not model:
         # No document is labelled, so no language can be told; that is no fault of the texts.
         return docs.where(language_id.has_letter(F.col("text")))
-    return docs.where(language_id.identify(F.col("text"), model)["lang"] != language_id.UNKNOWN)
+    # Only texts without a letter stay unknown under a model; asking for the letter spares a second prediction.
+    found = F.coalesce("lang", language_id.identify(F.col("text"), model)["lang"])
+    return docs.where(language_id.has_letter(F.col("text"))).withColumn("lang", found)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +57,7 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encoded_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the piece ids of each text, and whether they decode to it."""
-    _text_batches(spark, 5000)
+    _text_batches(spark, 2000)
     pieces = sentence_pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     found = docs.withColumn("_found", sentence_pieces.encoded(F.col("text"), pieces))
     return found.select(*docs.columns, F.col("_found.ids").alias("piece_ids"), F.col("_found.same").alias("round_trip"))
@@ -73,6 +75,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` table of a folder."""
     space, docs = Workspace(spark, "corpus-pipeline"), read(spark, sf_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES):
-        docs = space.write(stage(spark, docs, sf_dir), f"stage{number}")
+    batches = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        for number, (_, stage) in enumerate(STAGES):
+            docs = space.write(stage(spark, docs, sf_dir), f"stage{number}")
+            if number:
+                space.remove(f"stage{number - 1}")
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batches)
     return docs
