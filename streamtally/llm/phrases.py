@@ -61,9 +61,10 @@ def phrase_counts(documents: DataFrame, settings: Settings = Settings()) -> tupl
             # The longest windows have their counts already; both branches read the same shuffle.
             shorter = counted.rollup("lang", *names[:-1]).agg(F.sum("f").alias("f")).where("lang IS NOT NULL")
             sums = counted.unionByName(shorter, allowMissingColumns=True).where(F.col("w0").isNull() | (F.col("f") >= s.least))
-            # Null stands for the words that a sum leaves out, an empty word for the end of a piece.
+            # Null stands for the words that a sum leaves out, an empty word for the end of a piece. Windows
+            # over such an end go after writing: a filter here would reach one branch only, below the shuffle.
             whole = F.filter(F.array(*names), lambda w: w.isNotNull())
-            part = space.write(sums.select("lang", whole.alias("words"), "f").where(~F.array_contains("words", "")), f"sums{k}")
+            part = space.write(sums.select("lang", whole.alias("words"), "f"), f"sums{k}").where(~F.array_contains("words", ""))
             found = part if found is None else found.union(part)
     return found.where(F.size("words") > 0), found.where(F.size("words") == 0).groupBy("lang").agg(F.sum("f").alias("n"))
 
