@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -53,20 +54,23 @@ def phrase_counts(documents: DataFrame, settings: Settings = Settings()) -> tupl
     """``lang, words, f`` of the phrases of 1 to ``longest`` words that occur often enough, and ``lang, n`` with all words."""
     s, space = settings, Workspace(documents.sparkSession, "phrases")
     names = [f"w{k}" for k in range(s.longest)]
-    found = None
+    parts = []
     with freed_shuffles(documents.sparkSession):
         for k in range(s.passes):
             share = windows(documents, s.longest).where(F.pmod(F.xxhash64("w0"), F.lit(s.passes)) == k)
-            counted = share.groupBy("lang", *names).agg(F.count(F.lit(1)).alias("f"))
+            # The language travels with the first word, from which a line end sets it apart: no word has one.
+            counted = share.withColumn("w0", F.concat("lang", F.lit("\n"), "w0")).groupBy(*names).agg(F.count(F.lit(1)).alias("f"))
             # The longest windows have their counts already; both branches read the same shuffle.
-            shorter = counted.rollup("lang", *names[:-1]).agg(F.sum("f").alias("f")).where("lang IS NOT NULL")
-            sums = counted.unionByName(shorter, allowMissingColumns=True).where(F.col("w0").isNull() | (F.col("f") >= s.least))
-            # Null stands for the words that a sum leaves out, an empty word for the end of a piece. Windows
-            # over such an end go after writing: a filter here would reach one branch only, below the shuffle.
-            whole = F.filter(F.array(*names), lambda w: w.isNotNull())
-            part = space.write(sums.select("lang", whole.alias("words"), "f"), f"sums{k}").where(~F.array_contains("words", ""))
-            found = part if found is None else found.union(part)
-    return found.where(F.size("words") > 0), found.where(F.size("words") == 0).groupBy("lang").agg(F.sum("f").alias("n"))
+            shorter = counted.rollup(*names[:-1]).agg(F.sum("f").alias("f"))
+            sums = counted.unionByName(shorter, allowMissingColumns=True).where(F.col("w1").isNull() | (F.col("f") >= s.least))
+            parts.append(space.write(sums, f"sums{k}"))
+    # Null stands for the words that a sum leaves out, an empty word for the end of a piece. Windows over such
+    # an end go only now: before the shuffle, a filter would reach one of the branches and part them.
+    word = F.substring_index("w0", "\n", -1)
+    found = reduce(DataFrame.union, parts).where("w0 IS NOT NULL").select(
+        F.substring("w0", F.lit(1), F.length("w0") - F.length(word) - 1).alias("lang"),
+        F.filter(F.array(word, *names[1:]), lambda w: w.isNotNull()).alias("words"), "f").where(~F.array_contains("words", ""))
+    return found.where(F.col("f") >= s.least), found.where(F.size("words") == 1).groupBy("lang").agg(F.sum("f").alias("n"))
 
 
 def _score(a: Column, l: Column, r: Column) -> Column:
