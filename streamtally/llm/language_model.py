@@ -226,25 +226,27 @@ def scored(text: Column, model: Model) -> Column:
     single words. Null counts as an empty text, whose only token is its end.
     """
     @F.arrow_udf("n_tokens bigint, n_known bigint, base_score double, score double")
-    def score(column: pa.Array) -> pa.Array:
-        levels, found = model.open(), [np.zeros((4, 0))]
-        for _, tokens, texts in _tokens(column):
-            above = None
-            for order, (segment, index) in enumerate(model.walk(levels, tokens, texts)):
-                if not order:
-                    n = _gathered(levels[0], "n", segment, index)
-                    chance = base = (n + 0.5) / (model.tokens + 0.5 * (model.types + 1))
-                else:
-                    # The context is the n-gram above that ends one token earlier.
-                    context = np.append(-1, above[1][:-1])
-                    context[1:][texts[1:] != texts[:-1]] = -1
-                    share = np.where(index >= 0, np.exp2(-_gathered(levels[order], "share", segment, index) / 8), 0)
-                    chance = share + np.exp2(-_gathered(levels[order], "left", segment, context) / 8) * chance
-                above = segment, index
-            rows = int(texts[-1]) + 1
-            found.append(np.stack([np.bincount(texts, w, rows) for w in (np.ones(len(texts)), n > 0, np.log10(base), np.log10(chance))]))
-        total = np.concatenate(found, axis=1)
-        return pa.StructArray.from_arrays([pa.array(total[0].astype(np.int64)), pa.array(total[1].astype(np.int64)), pa.array(total[2]), pa.array(total[3])],
-                                          ["n_tokens", "n_known", "base_score", "score"])
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        levels = model.open()
+        for column in columns:
+            found = [np.zeros((4, 0))]
+            for _, tokens, texts in _tokens(column):
+                above = None
+                for order, (segment, index) in enumerate(model.walk(levels, tokens, texts)):
+                    if not order:
+                        n = _gathered(levels[0], "n", segment, index)
+                        chance = base = (n + 0.5) / (model.tokens + 0.5 * (model.types + 1))
+                    else:
+                        # The context is the n-gram above that ends one token earlier.
+                        context = np.append(-1, above[1][:-1])
+                        context[1:][texts[1:] != texts[:-1]] = -1
+                        share = np.where(index >= 0, np.exp2(-_gathered(levels[order], "share", segment, index) / 8), 0)
+                        chance = share + np.exp2(-_gathered(levels[order], "left", segment, context) / 8) * chance
+                    above = segment, index
+                rows = int(texts[-1]) + 1
+                found.append(np.stack([np.bincount(texts, w, rows) for w in (np.ones(len(texts)), n > 0, np.log10(base), np.log10(chance))]))
+            total = np.concatenate(found, axis=1)
+            yield pa.StructArray.from_arrays([pa.array(total[0].astype(np.int64)), pa.array(total[1].astype(np.int64)), pa.array(total[2]), pa.array(total[3])],
+                                              ["n_tokens", "n_known", "base_score", "score"])
 
     return score(text)

@@ -127,16 +127,22 @@ class Pieces:
                 [i for k, t in zip(e.ids, e.tokens) for i in ([self.bytes_[b] for b in t.encode()] if k == unknown else [k])]
                 for e in own.encode_batch(texts, add_special_tokens=False)]
 
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def open(self) -> tuple[Tokenizer, Tokenizer]:
+        """What ``encode`` works with; building it takes longer than encoding a small batch."""
+        forth = Tokenizer.from_str(self.pipeline)
+        back = forth if self.decoder == self.pipeline else Tokenizer.from_str(self.decoder)
+        if self.by_word:
+            forth.normalizer = normalizers.Replace(" ", SPACE)
+        return forth, back
+
+    def encode(self, column: pa.Array, opened: tuple[Tokenizer, Tokenizer]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all texts; where each text's ids start, with their number at the end; which texts they decode to."""
-        own = Tokenizer.from_str(self.pipeline)
-        back_again = own if self.decoder == self.pipeline else Tokenizer.from_str(self.decoder)
+        own, back_again = opened
         if not self.by_word:
             texts = [t or "" for t in column.to_pylist()]
             lists = self._ids(own, texts)
             back = back_again.decode_batch(lists, skip_special_tokens=False)
             return *_joined(lists), np.array([t == b for t, b in zip(texts, back)], dtype=bool)
-        own.normalizer = normalizers.Replace(" ", SPACE)
         data, offsets = text_buffers(column)
         # The words met so far by their hashes, in order: where their ids lie in the pool, and whether decoding them fails.
         known, place, size, wrong = (np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64))
@@ -201,9 +207,10 @@ def load(path: str) -> Pieces:
     normalizer = next((dict(_fields(value)) for number, value in _fields(model) if number == 3), {})
     by_word = not normalizer.get(2) and not normalizer.get(4, 1) and not any(SPACE in p.lstrip(SPACE) for p in names)
     forth, back, bytes_ = tokenizers(model)
-    pieces = Pieces(forth.to_str(), back.to_str(), bytes_, by_word, " " if normalizer.get(3, 1) else "")
+    pipeline = forth.to_str()
+    pieces = Pieces(pipeline, pipeline if back is forth else back.to_str(), bytes_, by_word, " " if normalizer.get(3, 1) else "")
     probes = PROBES + [name.replace(SPACE, " ") for name in names]
-    ids, starts, _ = pieces.encode(pa.array(probes))
+    ids, starts, _ = pieces.encode(pa.array(probes), pieces.open())
     for k, wanted in enumerate(original.encode(probes, num_threads=1)):
         if (found := ids[starts[k] : starts[k + 1]].tolist()) != wanted:
             raise ValueError(f"{path}: {probes[k]!r} is encoded as {found}, not {wanted}")
@@ -217,11 +224,13 @@ def encoded(text: Column, pieces: Pieces, threads: int = 2) -> Column:
     Batches are encoded on ``threads`` threads per task.
     """
     @F.arrow_udf("ids array<int>, same boolean")
-    def encode(column: pa.Array) -> pa.Array:
+    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ["RAYON_NUM_THREADS"] = str(threads)
-        ids, starts, same = pieces.encode(column)
-        lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids))
-        return pa.StructArray.from_arrays([lists, pa.array(same, mask=column.is_null().to_numpy(zero_copy_only=False))], ["ids", "same"])
+        opened = pieces.open()
+        for column in columns:
+            ids, starts, same = pieces.encode(column, opened)
+            lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids))
+            yield pa.StructArray.from_arrays([lists, pa.array(same, mask=column.is_null().to_numpy(zero_copy_only=False))], ["ids", "same"])
 
     return encode(text)
 
