@@ -2,7 +2,7 @@
 
 The probability of a word is its discounted share after the longest context, plus what the
 discount leaves over times its probability after the context without its first word, and so on
-down to single words. Longer n-grams must occur twice. The trie is cut into segments by the
+down to single words. The trie is cut into segments by the
 hash of an n-gram's first word; each segment's levels are built in one task, written to the
 shared folder and mapped into memory wherever texts are scored.
 """
@@ -28,11 +28,14 @@ BLOCKS = "place bigint, grams binary, n binary"
 
 @dataclass(frozen=True)
 class Settings:
-    """Highest ``order`` of n-grams, the ``discount`` on their counts, and the least count of those of two words or more."""
+    """Highest ``order`` of n-grams, the ``discount`` on their counts, and the least count of those of two words or more.
+
+    By default every n-gram is kept; a higher ``least_count`` makes the model smaller and scores rare wording lower.
+    """
 
     order: int = 3
     discount: float = 0.75
-    least_count: int = 2
+    least_count: int = 1
 
 
 @dataclass(frozen=True)
