@@ -103,11 +103,24 @@ def _gathered(parts: list[list[trie.Level]], name: str, segment: np.ndarray, ind
     return out
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """All lowest bytes of 64-bit numbers, then all second ones, and so on.
+
+    Bytes of sorted or small numbers repeat in this order, so that shuffles can compress them.
+    """
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _numbers(planes: list[bytes], kind: type) -> np.ndarray:
+    """The numbers of several blocks of ``_planes``."""
+    return np.concatenate([np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(kind).ravel() for x in planes])
+
+
 def _blocks(place: np.ndarray, grams: np.ndarray, n: np.ndarray | None = None) -> pa.RecordBatch:
     """A row for each place: its n-grams, each once and in order, and how often each occurs."""
     found = [(k, *(np.unique(grams[own], return_counts=True) if n is None else _summed(grams[own], n[own])))
              for k, own in _grouped(place, np.arange(len(place)))]
-    return pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int64()), *[pa.array([x[k].tobytes() for x in found], pa.binary()) for k in (1, 2)]],
+    return pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int64()), *[pa.array([_planes(x[k]) for x in found], pa.binary()) for k in (1, 2)]],
                                       ["place", "grams", "n"])
 
 
@@ -121,7 +134,7 @@ def _summed(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _joined(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams and counts of all blocks of a place."""
-    return _summed(*(np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in (("grams", np.uint64), ("n", np.int64))))
+    return _summed(*(_numbers(rows[name].to_pylist(), kind) for name, kind in (("grams", np.uint64), ("n", np.int64))))
 
 
 def _words(documents: DataFrame) -> DataFrame:
@@ -175,8 +188,8 @@ def _next_level(documents: DataFrame, model: Model, least_count: int) -> DataFra
     def frequent(rows: pa.Table) -> pa.Table:
         grams, n = _joined(rows)
         kept = n >= least_count
-        return pa.table({"place": [rows["place"][0].as_py() // parts], "grams": pa.array([grams[kept].tobytes()], pa.binary()),
-                         "n": pa.array([n[kept].tobytes()], pa.binary())})
+        return pa.table({"place": [rows["place"][0].as_py() // parts], "grams": pa.array([_planes(grams[kept])], pa.binary()),
+                         "n": pa.array([_planes(n[kept])], pa.binary())})
 
     return documents.select("text").mapInArrow(count, BLOCKS).groupBy("place").applyInArrow(frequent, BLOCKS)
 

@@ -223,14 +223,15 @@ def test_unigram_models_match_the_original_library(spark, tmp_path, fallback, sp
 
 
 @pytest.mark.parametrize("order", [1, 2, 3])
-def test_language_model(spark, order):
+@pytest.mark.parametrize("least", [1, 2])
+def test_language_model(spark, order, least):
     rng = random.Random(2)
     docs = [(k, sentence(rng, 50, "ab")) for k in range(60)] + odd_rows()
-    settings = language_model.Settings(order=order)
+    settings = language_model.Settings(order=order, least_count=least)
     model = language_model.train(documents(spark, docs), settings)
     texts = [[*words(t, lower=True), None] for _, t in docs]
     counts = Counter(tuple(w[k:k + n]) for w in texts for n in range(1, order + 1) for k in range(len(w) - n + 1))
-    kept = {g: n for g, n in counts.items() if len(g) == 1 or n > 1}
+    kept = {g: n for g, n in counts.items() if len(g) == 1 or n >= least}
     total, types = sum(n for g, n in counts.items() if len(g) == 1), sum(len(g) == 1 for g in counts)
     left = defaultdict(lambda: 1.0)
     for g, n in kept.items():
