@@ -3,11 +3,14 @@
 Parquet has no row-level update, so every change is a set operation that
 returns the new cells: an anti-join removes replaced or deleted cells, a union
 adds new ones, and a per-column ranking keeps each family's allowed versions.
-Callers write the result to a new location, never over the one being read.
+A table is written as a new copy, and one small record makes it the current one. So a
+table can be read and replaced in one job, and a stop leaves the old or the new cells.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +21,9 @@ from .common import catalog, empty_frame, read_if_present
 
 VERSION_KEY = COLUMN_KEY + ["version"]
 
+# One record for each written copy of a table; the highest number is the current one.
+_COPIES = T.StructType([T.StructField("number", T.LongType()), T.StructField("folder", T.StringType()), T.StructField("epoch", T.LongType())])
+
 
 # ---------------------------------------------------------------- table handling
 
@@ -34,8 +40,9 @@ def ensure_table(spark: SparkSession, path: str, families: DataFrame | None) ->
         return declared
     if families is None or families.isEmpty():
         raise ValueError(f"cannot create table {path!r} without column families")
-    families.select("family", "max_versions").write.mode("overwrite").parquet(f"{path}/families")
+    # A table exists once its families are written, so they come last.
     empty_frame(spark, CELLS).write.mode("overwrite").partitionBy("family").parquet(f"{path}/cells")
+    families.select("family", "max_versions").write.mode("overwrite").parquet(f"{path}/families")
     return spark.read.schema(CELL_FAMILIES).parquet(f"{path}/families")
 
 
@@ -49,14 +56,45 @@ def checked_for_families(cells: DataFrame, families: DataFrame) -> DataFrame:
     return checked.select("row_key", family.cast("string").alias("family"), "qualifier", "version", "value")
 
 
-def write_cells(cells: DataFrame, path: str, families: DataFrame) -> None:
-    """Write a table version partitioned by family, refusing undeclared families."""
-    (checked_for_families(cells, families).write.mode("overwrite")
-     .partitionBy("family").parquet(f"{path}/cells"))
+def _copy(spark: SparkSession, path: str, before: int | None = None):
+    """The record of the current copy of a table, or None while it has only the empty one."""
+    copies = read_if_present(spark, f"{path}/copies", _COPIES)
+    if copies is None:
+        return None
+    return (copies if before is None else copies.where(F.col("epoch") < before)).orderBy(F.col("number").desc()).first()
+
+
+def has_epochs(spark: SparkSession, path: str) -> bool:
+    """Whether a stream has written the table."""
+    return _copy(spark, path, before=1 << 62) is not None
+
+
+def write_cells(cells: DataFrame, path: str, families: DataFrame, epoch: int | None = None) -> str:
+    """Replace all cells of a table, refusing undeclared families; returns the new copy's folder.
+
+    ``cells`` may come from the same table. The copies before stay until somebody deletes them.
+    ``epoch`` names the micro-batch that the copy includes, for ``read_cells``. One job at a
+    time may write a table.
+    """
+    spark, folder = cells.sparkSession, f"{path}/cells-{uuid.uuid4().hex}"
+    checked_for_families(cells, families).write.partitionBy("family").parquet(folder)
+    last = _copy(spark, path)
+    values = {"number": last.number + 1 if last else 0, "folder": folder.rsplit("/", 1)[1], "epoch": epoch}
+    record = spark.range(1).select(*[F.lit(values[f.name]).cast(f.dataType).alias(f.name) for f in _COPIES.fields])
+    record.write.mode("append").parquet(f"{path}/copies")
+    return folder
+
+
+def read_cells(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The cells of a table; with ``before``, as they were before that micro-batch was added."""
+    copy = _copy(spark, path, before)
+    return spark.read.schema(CELLS).parquet(f"{path}/{copy.folder if copy else 'cells'}").select(*CELL_COLUMNS)
 
 
-def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CELLS).parquet(f"{path}/cells").select(*CELL_COLUMNS)
+def clean_stored_table(spark: SparkSession, path: str, only_families: list[str] | None = None) -> None:
+    """Empty the table at ``path``, or only some of its families; it keeps its declared families."""
+    families = ensure_table(spark, path, None)
+    write_cells(clean_table(read_cells(spark, path), only_families), path, families)
 
 
 def _max_limit(families: DataFrame) -> int:

@@ -18,6 +18,9 @@ BULK_VERSION = 1772755200000
 # Default moment of the point-in-time scan (epoch ms, 2026-03-02T00:00:00Z).
 AS_OF_MILLIS = 1772409600000
 
+# Default moment to which a table is restored (epoch ms, 2026-03-04T00:00:00Z).
+RESTORE_MILLIS = 1772582400000
+
 CELL_NAMES = CELLS.fieldNames()
 
 
@@ -69,6 +72,26 @@ def change_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return ch.rejected_changes(t.cells, t.cell_changes, t.cell_families)
 
 
+def restore_table(spark: SparkSession, folder: str, at_millis: int = RESTORE_MILLIS, work: str | None = None) -> DataFrame:
+    """Put the stored table back to what it was at a past moment.
+
+    Starts from the earlier row snapshot and applies the changes made up to then. The table is the
+    one in ``work`` (created when missing), all of whose cells are replaced in one step. Rejected
+    changes go to a quarantine beside it. Returns the restored cells.
+    """
+    t = Tables(spark, folder)
+    work = work or new_work_dir(spark, "restore_table")
+    table, run = f"{work}/table", new_work_dir(spark, "restore_table")
+    families = ch.ensure_table(spark, table, t.cell_families)
+    ch.load_cells(cl.flatten_cells(t.row_snapshots).dropna(), families).write.parquet(f"{run}/start")
+    start = spark.read.schema(CELLS).parquet(f"{run}/start")
+    due = t.cell_changes.where(F.col("changed_at") <= F.timestamp_millis(F.lit(at_millis)))
+    restored, rejected = ch.merge_changes(start, due, families, run)
+    rejected.write.mode("overwrite").parquet(f"{work}/quarantine")
+    ch.write_cells(restored, table, families)
+    return ch.read_cells(spark, table)
+
+
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:
     """Delete every cell of every family and keep the table with its families.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions import batch_of, decode_utf8
-from ..operators import bursts, counters, periods, records as rec, reports, sketches, words
+from ..operators import bursts, counters, periods, records as rec, reports, sketches, spellings, words
 from ..schemas import BATCH_COUNTS
 from ..session import new_work_dir
 from ..sources import Tables
@@ -184,6 +184,11 @@ def word_totals(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) ->
     return counters.word_totals(cells, batch_counts(spark, folder, topic))
 
 
+def merge_spellings(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """The counters of each word's spellings added up, with the most used spelling."""
+    return spellings.merge_spellings(word_totals(spark, folder, topic))
+
+
 def word_burst_detection(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Words whose count in a minute jumps far above their own usual level."""
     text = topic_text(spark, folder, topic, keep=("ts",))

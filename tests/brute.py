@@ -57,12 +57,33 @@ def load_cells(folder: str) -> dict:
     return {k: dict(sorted(vs.items(), reverse=True)[:limits[k[1]]]) for k, vs in cols.items()}
 
 
-def merge_changes(folder: str):
-    """(cells as (row_key, family, qualifier, version, value) rows, {change_id: reason})."""
+def snapshot_cells(folder: str) -> dict:
+    """Column -> {version: value} of the row snapshots, as a restore starts from them."""
     limits = {f["family"]: f["max_versions"] for f in table(folder, "cell_families")}
-    state = load_cells(folder)
+    state = {}
+    for row in table(folder, "row_snapshots"):
+        for family in row["families"] or []:
+            for column in (family or {}).get("columns") or []:
+                for entry in (column or {}).get("versions") or []:
+                    parts = (row["row_key"], family["family"], column["qualifier"], (entry or {}).get("version"), (entry or {}).get("value"))
+                    if None in parts or not row["row_key"] or family["family"] not in limits:
+                        continue
+                    versions = state.setdefault((bytes(parts[0]), parts[1], bytes(parts[2])), {})
+                    versions[parts[3]] = max(versions.get(parts[3], b""), bytes(parts[4]))
+    return {key: dict(sorted(versions.items(), reverse=True)[:limits[key[1]]]) for key, versions in state.items()}
+
+
+def merge_changes(folder: str, state: dict | None = None, upto_ms: int | None = None):
+    """(cells as (row_key, family, qualifier, version, value) rows, {change_id: reason}).
+
+    Starts from the loaded cells unless ``state`` is given; ``upto_ms`` leaves later changes out.
+    """
+    limits = {f["family"]: f["max_versions"] for f in table(folder, "cell_families")}
+    state = load_cells(folder) if state is None else state
     changes = {}
     for ch in table(folder, "cell_changes"):
+        if upto_ms is not None and epoch_us(ch["changed_at"]) > 1000 * upto_ms:
+            continue
         changes[ch["change_id"]] = ch
     rejected = {}
     valid = []

@@ -233,3 +233,27 @@ def test_merge_is_exact_for_all_64_bit_numbers(spark):
 def test_cleaned_families_keep_an_empty_family_name(spark, tmp_path):
     spark.createDataFrame([(b"a", "", b"c", 1, b"x"), (b"a", "f1", b"c", 1, b"x")], CELLS).write.parquet(str(tmp_path / "cells.parquet"))
     assert [r.family for r in table_jobs.clean_families(spark, str(tmp_path)).collect()] == [""]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_restored_table(spark, folder, tmp_path):
+    path, work = data_dir(folder), str(tmp_path)
+    for moment in (0, table_jobs.RESTORE_MILLIS, table_jobs.RESTORE_MILLIS):
+        expected, _ = brute.merge_changes(path, brute.snapshot_cells(path), moment)
+        found = rows_of(table_jobs.restore_table(spark, path, moment, work))
+        assert_same_rows(found, Counter(map(tuple, expected)))
+    assert len(expected) > 10
+
+
+def test_stored_table_is_cleaned_in_place(spark, tmp_path):
+    path = str(tmp_path / "table")
+    families = ch.ensure_table(spark, path, spark.createDataFrame([("f1", 1), ("f2", 1)], "family string, max_versions int"))
+    cells = spark.createDataFrame([(b"a", "f1", b"c", 1, b"x"), (b"a", "f2", b"c", 1, b"y")], CELLS)
+    ch.write_cells(cells, path, families)
+    with pytest.raises(Exception):
+        ch.write_cells(cells.withColumn("family", F.lit("other")), path, families)
+    assert ch.read_cells(spark, path).count() == 2
+    ch.clean_stored_table(spark, path, ["f1"])
+    assert [r.family for r in ch.read_cells(spark, path).collect()] == ["f2"]
+    ch.clean_stored_table(spark, path)
+    assert ch.read_cells(spark, path).count() == 0 and ch.ensure_table(spark, path, None).count() == 2
