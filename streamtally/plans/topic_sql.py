@@ -194,3 +194,14 @@ SELECT group_id, topic, "partition", pos AS old_position, ok AS in_range, x AS n
   SELECT q.*, CASE WHEN ok THEN (SELECT count(*) FROM r WHERE r.topic = q.topic AND r."partition" = q."partition" AND r."offset" < pos)
                    ELSE n END AS x FROM q)
 """
+
+_STAMP = f"(CASE WHEN regexp_full_match({decode('key')}, 'timestamp:-?[0-9]{{1,19}}') THEN TRY_CAST(substr({decode('key')}, 11) AS BIGINT) END)"
+
+DEVICE_SESSIONS_SQL = f"""
+WITH d AS (SELECT key AS device, ts, topic, len(list_filter({tokens(decode('value'))}, lambda x: x <> '')) AS words
+           FROM ({declared_records()}) WHERE key IS NOT NULL AND {_STAMP} IS NULL),
+s AS (SELECT *, coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY device ORDER BY ts)) > 1800000000, true)::INT AS starts FROM d),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY device ORDER BY ts) AS session FROM s)
+SELECT device, min(ts) AS started, max(ts) AS ended, count(*) AS records, count(DISTINCT topic) AS topics, sum(words)::BIGINT AS words
+FROM n GROUP BY device, session
+"""
