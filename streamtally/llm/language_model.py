@@ -22,6 +22,7 @@ from .hashing import mix, slices
 
 END = mix(np.array([1], dtype=np.uint64))[0]
 TYPES_PER_SEGMENT = 250_000
+TOKENS_PER_SEGMENT = 4_000_000
 TOKENS_PER_PART = 1_000_000
 BLOCKS = "place bigint, grams binary, n binary"
 
@@ -111,9 +112,9 @@ def _planes(numbers: np.ndarray) -> bytes:
     return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _numbers(planes: list[bytes], kind: type) -> np.ndarray:
+def _numbers(planes: pa.ChunkedArray, kind: type) -> np.ndarray:
     """The numbers of several blocks of ``_planes``."""
-    return np.concatenate([np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(kind).ravel() for x in planes])
+    return np.concatenate([np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(kind).ravel() for x in planes])
 
 
 def _blocks(place: np.ndarray, grams: np.ndarray, n: np.ndarray | None = None) -> pa.RecordBatch:
@@ -134,7 +135,7 @@ def _summed(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _joined(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams and counts of all blocks of a place."""
-    return _summed(*(_numbers(rows[name].to_pylist(), kind) for name, kind in (("grams", np.uint64), ("n", np.int64))))
+    return _summed(*(_numbers(rows[name], kind) for name, kind in (("grams", np.uint64), ("n", np.int64))))
 
 
 def _words(documents: DataFrame) -> DataFrame:
@@ -225,7 +226,7 @@ def train(documents: DataFrame, settings: Settings = Settings()) -> Model:
     with freed_shuffles(documents.sparkSession):
         single = space.write(_words(documents), "words")
         types, tokens = single.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-        segments = max(1, -(-types // TYPES_PER_SEGMENT))
+        segments = max(1, -(-types // TYPES_PER_SEGMENT), -(-tokens // TOKENS_PER_SEGMENT))
         model = Model((), segments, max(1, types // segments), tokens, types)
         for order in range(1, settings.order + 1):
             blocks = _first_level(single, model) if order == 1 else _next_level(documents, model, settings.least_count)
