@@ -87,7 +87,9 @@ def mixed(documents: DataFrame, levels: Mapping[str, Column], weights: Mapping[s
         "doc_id", *[F.coalesce(F.nullif(c.cast("string"), F.lit("")), F.lit(NO_NAME)).alias(n) for n, c in levels.items()],
         token_count(F.col("text")).alias("n_tokens"), random.alias("_at"))
         .withColumn("_slot", F.pmod(F.shiftright("_at", 20), F.lit(SLOTS_PER_LEAF))), "mixing")
-    slots = counted.groupBy(*names, "_slot").agg(F.sum("n_tokens").alias("tokens"))
+    # Every level of the tree reads the slots, and the result reads their places twice: both are small and
+    # written, so that no plan repeats the others.
+    slots = written(counted.groupBy(*names, "_slot").agg(F.sum("n_tokens").alias("tokens")), "mixing")
     supplies = slots.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     target = budgets(supplies, names, weights, share, epochs)
     order = Window.partitionBy(*names).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
@@ -95,7 +97,8 @@ def mixed(documents: DataFrame, levels: Mapping[str, Column], weights: Mapping[s
               .withColumn("before", F.coalesce(F.sum("tokens").over(order), F.lit(0)))
               .withColumn("passes", F.floor(F.coalesce("budget", F.lit(0.0)) / F.greatest("leaf_tokens", F.lit(1))))
               .withColumn("open", F.coalesce("budget", F.lit(0.0)) - F.col("passes") * F.col("leaf_tokens")))
-    rows = counted.join(placed.select(*names, "_slot", "tokens", "before", "passes", "open", "budget"), [*names, "_slot"])
+    placed = written(placed.select(*names, "_slot", "tokens", "before", "passes", "open", "budget"), "mixing")
+    rows = counted.join(placed, [*names, "_slot"])
     inside = F.col("before") + F.col("tokens") <= F.col("open")
     ends_here = ~inside & (F.col("before") < F.col("open"))
     fine = Window.partitionBy(*names, "_slot").orderBy("_at", "doc_id").rowsBetween(Window.unboundedPreceding, -1)

@@ -177,6 +177,13 @@ def test_budgets_of_random_trees(spark):
             assert got.get((a, b), 0) == pytest.approx(wanted)
 
 
+def test_the_plan_of_a_mix_stays_short(spark):
+    docs = spark.range(20).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"), F.lit("x").alias("a"), F.lit("y").alias("b"), F.lit("z").alias("c"))
+    found = mixing.mixed(docs, {n: F.col(n) for n in "abc"}, {})
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") <= 8
+    assert found.count() == 20
+
+
 def test_odd_rows_are_mixed(spark):
     assert _mix(documents(spark)).count() == len(odd_rows())
 
