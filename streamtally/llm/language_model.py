@@ -2,9 +2,10 @@
 
 The probability of a word is its discounted share after the longest context, plus what the
 discount leaves over times its probability after the context without its first word, and so on
-down to single words. The trie is cut into segments by the
-hash of an n-gram's first word; each segment's levels are built in one task, written to the
-shared folder and mapped into memory wherever texts are scored.
+down to single words. Each level of the trie is cut into segments: that of
+single words by their hash, each further one by ranges of parents after which about equally many
+tokens come, so that the n-grams of a very common word are spread over many. A segment is built in one
+task, written to the shared folder and mapped into memory wherever texts are scored.
 """
 
 from __future__ import annotations
@@ -39,41 +40,73 @@ class Settings:
     least_count: int = 1
 
 
+@dataclass(frozen=True)
+class Division:
+    """Ranges of parents whose children share a segment.
+
+    ``starts`` has the first parent of each range and, last, the number of all parents;
+    ``tokens`` is how many tokens come after the parents of each range.
+    """
+
+    starts: np.ndarray
+    tokens: np.ndarray
+
+    def place(self, parent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The segment of each parent's children, and the parent's place in its range; negative if it is."""
+        segment = np.searchsorted(self.starts, parent, side="right") - 1
+        return segment, parent - self.starts[segment]
+
+
+@dataclass(frozen=True)
+class Order:
+    """All n-grams of one length: their written segments, and the number of each segment's first n-gram.
+
+    N-grams are numbered through all segments; these numbers are the parents of the next order.
+    """
+
+    saved: tuple[str, ...]
+    first: np.ndarray
+    division: Division
+
+
 @dataclass(frozen=True)
 class Model:
-    """``levels`` has, for each order, the written level of each segment."""
+    """``division`` tells where the n-grams belong that are one word longer than those in ``levels``."""
 
-    levels: tuple[tuple[str, ...], ...]
+    levels: tuple[Order, ...]
+    division: Division
     segments: int
     buckets: int
     tokens: int
     types: int
 
     def open(self) -> list[list[trie.Level]]:
-        return [[trie.load(saved) for saved in level] for level in self.levels]
+        return [[trie.load(saved) for saved in level.saved] for level in self.levels]
 
     def root(self, words: np.ndarray) -> np.ndarray:
-        """The bucket of each word within its segment, which is its parent in the first level."""
-        return (((words >> np.uint64(32)) * np.uint64(self.segments * self.buckets)) >> np.uint64(32)).astype(np.int64) % self.buckets
+        """The bucket of each word, which is its parent in the first level."""
+        return (((words >> np.uint64(32)) * np.uint64(self.segments * self.buckets)) >> np.uint64(32)).astype(np.int64)
 
-    def segment(self, words: np.ndarray) -> np.ndarray:
-        return (((words >> np.uint64(32)) * np.uint64(self.segments * self.buckets)) >> np.uint64(32)).astype(np.int64) // self.buckets
+    def walk(self, levels: list[list[trie.Level]], tokens: np.ndarray,
+             texts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each order, what is known of the n-gram that ends at each token.
 
-    def walk(self, levels: list[list[trie.Level]], tokens: np.ndarray, texts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each order, the segment and index of the n-gram that ends at each token; -1 where there is none.
-
-        ``texts`` tells which text a token belongs to; no n-gram crosses texts.
+        That is its segment, the places of its parent and of itself in there, and its number;
+        places and numbers are negative where there is none. ``texts`` tells which text a token
+        belongs to; no n-gram crosses texts.
         """
-        segment, parent = self.segment(tokens), self.root(tokens)
-        for order, level in enumerate(levels):
+        number = self.root(tokens)
+        for order, level in enumerate(self.levels):
             if order:
                 # The n-gram without its last word ends one token earlier.
-                segment, parent = np.append(0, segment[:-1]), np.append(-1, index[:-1])
-                parent[1:][texts[1:] != texts[:-1]] = -1
+                number = np.append(-1, number[:-1])
+                number[1:][texts[1:] != texts[:-1]] = -1
+            segment, parent = level.division.place(number)
             index = np.full(len(tokens), -1)
             for k, own in _grouped(segment, np.flatnonzero(parent >= 0)):
-                index[own] = level[k].find(parent[own], tokens[own].astype(np.uint32))
-            yield segment, index
+                index[own] = levels[order][k].find(parent[own], tokens[own].astype(np.uint32))
+            number = np.where(index >= 0, level.first[segment] + index, -1)
+            yield segment, parent, index, number
 
 
 def _grouped(place: np.ndarray, asked: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -129,13 +162,22 @@ def _summed(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each n-gram once, in order, with the sum of its counts."""
     order = np.argsort(grams)
     grams = grams[order]
-    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
-    return grams[first], np.add.reduceat(n[order], first) if len(first) else n
+    n = n[order]
+    del order
+    new = np.append(True, grams[1:] != grams[:-1])[: len(grams)]
+    return (grams, n) if new.all() else (grams[new], np.add.reduceat(n, np.flatnonzero(new)))
 
 
 def _joined(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams and counts of all blocks of a place."""
-    return _summed(*(_numbers(rows[name], kind) for name, kind in (("grams", np.uint64), ("n", np.int64))))
+    return _summed(_numbers(rows["grams"], np.uint64), _numbers(rows["n"], np.int64))
+
+
+def _eighths(x: np.ndarray) -> np.ndarray:
+    """Numbers up to 1 in 8 bits, as eighths of an octave below 1; ``x`` is overwritten to save memory."""
+    np.log2(np.maximum(x, 1e-12, out=x), out=x)
+    x *= -8
+    return np.clip(np.rint(x, out=x), 0, 255, out=x).astype(np.uint8)
 
 
 def _words(documents: DataFrame) -> DataFrame:
@@ -154,13 +196,14 @@ def _first_level(words: DataFrame, model: Model) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             word = batch["word"].to_numpy().view(np.uint64)
-            yield _blocks(model.segment(word), _gram(model.root(word), word), batch["n"].to_numpy())
+            segment, parent = model.division.place(model.root(word))
+            yield _blocks(segment, _gram(parent, word), batch["n"].to_numpy())
 
     return words.mapInArrow(pack, BLOCKS)
 
 
 def _gram(parent: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """An n-gram within its segment: the index of all but its last word, and 32 bits of that word."""
+    """An n-gram within its segment: the place of its parent, and 32 bits of its last word."""
     return parent.astype(np.uint64) << np.uint64(32) | word & np.uint64(0xFFFFFFFF)
 
 
@@ -168,56 +211,78 @@ def _next_level(documents: DataFrame, model: Model, least_count: int) -> DataFra
     """Blocks by segment of the n-grams that are one word longer than those in ``model``.
 
     An n-gram can only occur as often as ``least_count`` if its two shorter parts do, so others
-    are not counted. The n-grams of a segment are counted in several tasks, by their last word,
-    so that those of a very common first word do not meet in one.
+    are not counted. The n-grams of a segment with many tokens are counted in several tasks, by
+    their last word, so that those of a very common parent do not meet in one.
     """
-    parts = max(1, -(-model.tokens // (model.segments * TOKENS_PER_PART)))
+    parts = np.maximum(1, -(-model.division.tokens // TOKENS_PER_PART))
+    first = np.append(0, np.cumsum(parts))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = model.open()
         for batch in batches:
             places, grams = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
             for _, tokens, texts in _tokens(batch["text"]):
-                *_, (segment, index) = model.walk(levels, tokens, texts)
-                start = np.flatnonzero((texts[1:] == texts[:-1]) & (index[:-1] >= 0) & (index[1:] >= 0))
-                word = tokens[start + 1]
-                part = ((word & np.uint64(0xFFFFFFFF)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-                places.append(segment[start] * parts + part)
-                grams.append(_gram(index[start], word))
+                *_, (*_, number) = model.walk(levels, tokens, texts)
+                start = np.flatnonzero((texts[1:] == texts[:-1]) & (number[:-1] >= 0) & (number[1:] >= 0))
+                word, (segment, parent) = tokens[start + 1], model.division.place(number[start])
+                part = ((word & np.uint64(0xFFFFFFFF)) * parts[segment].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+                places.append(first[segment] + part)
+                grams.append(_gram(parent, word))
             yield _blocks(np.concatenate(places), np.concatenate(grams))
 
     def frequent(rows: pa.Table) -> pa.Table:
         grams, n = _joined(rows)
         kept = n >= least_count
-        return pa.table({"place": [rows["place"][0].as_py() // parts], "grams": pa.array([_planes(grams[kept])], pa.binary()),
+        segment = int(np.searchsorted(first, rows["place"][0].as_py(), side="right")) - 1
+        return pa.table({"place": [segment], "grams": pa.array([_planes(grams[kept])], pa.binary()),
                          "n": pa.array([_planes(n[kept])], pa.binary())})
 
     return documents.select("text").mapInArrow(count, BLOCKS).groupBy("place").applyInArrow(frequent, BLOCKS)
 
 
-def _built(blocks: DataFrame, model: Model, folder: str, s: Settings) -> tuple[str, ...]:
-    """Write the next level of each segment from its n-grams."""
-    order = len(model.levels) + 1
+def _ranges(n: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut n-grams that occur ``n`` times into ranges of about ``most`` tokens: where each starts, and its tokens."""
+    total, before = int(n.sum()), np.cumsum(n)
+    before -= n
+    ranges = max(1, round(total / most))
+    # A range is left out where one n-gram occurs often enough for several.
+    starts = np.unique(np.searchsorted(before, -(-total * np.arange(ranges) // ranges)))
+    starts = starts[starts < len(n)]
+    return starts, np.add.reduceat(n, starts) if len(starts) else n
+
+
+def _with_level(model: Model, blocks: DataFrame, folder: str, s: Settings) -> Model:
+    """``model`` with its next level, written from the n-grams of each segment."""
+    order, division, most = len(model.levels) + 1, model.division, TOKENS_PER_SEGMENT
 
     def build(rows: pa.Table) -> pa.Table:
         own, (grams, n) = rows["place"][0].as_py(), _joined(rows)
-        parent, word, parents = (grams >> np.uint64(32)).astype(np.int64), grams.astype(np.uint32), model.buckets
-        if order > 1:
-            above = trie.load(model.levels[-1][own])
-            parents = len(above.parts["word"])
-        parts = trie.encode(parent, parents) | {"word": word, "n": n}
+        parent, word = (grams >> np.uint64(32)).view(np.int64), grams.astype(np.uint32)
+        del grams
+        start, end = division.starts[own : own + 2]
+        parts = trie.encode(parent, end - start) | {"word": word, "n": n}
         if order > 1:
-            # Both are kept in 8 bits, as eighths of an octave below 1.
-            share = (n - s.discount) / above.parts["n"][parent]
-            left = 1 - np.bincount(parent, weights=share, minlength=parents)
-            parts |= {name: np.clip(np.rint(-8 * np.log2(np.maximum(x, 1e-12))), 0, 255).astype(np.uint8)
-                      for name, x in (("share", share), ("left", left))}
+            # A range of parents lies within one segment of the level above.
+            above = model.levels[-1]
+            k = np.searchsorted(above.first, start, side="right") - 1
+            occurs = trie.load(above.saved[k]).parts["n"][start - above.first[k] : end - above.first[k]]
+            share = n - s.discount
+            share /= occurs[parent]
+            left = 1 - np.bincount(parent, weights=share, minlength=end - start)
+            parts |= {"share": _eighths(share), "left": _eighths(left)}
         if order == s.order > 1:
             del parts["n"]
-        return pa.table({"segment": [own], "saved": [trie.save(folder, parts)]})
+        starts, tokens = _ranges(n, most)
+        return pa.table({"segment": [own], "saved": [trie.save(folder, parts)], "size": [len(n)], "starts": [starts], "tokens": [tokens]})
 
-    saved = dict(map(tuple, blocks.groupBy("place").applyInArrow(build, "segment bigint, saved string").collect()))
-    return tuple(saved.get(k, trie.EMPTY) for k in range(model.segments))
+    built = blocks.groupBy("place").applyInArrow(build, "segment bigint, saved string, size bigint, starts array<bigint>, tokens array<bigint>")
+    found = {r.segment: r for r in built.collect()}
+    segments = range(len(division.starts) - 1)
+    first = np.append(0, np.cumsum([found[k].size if k in found else 0 for k in segments], dtype=np.int64))
+    level = Order(tuple(found[k].saved if k in found else trie.EMPTY for k in segments), first, division)
+    following = Division(np.array([first[k] + x for k in sorted(found) for x in found[k].starts] + [first[-1]], dtype=np.int64),
+                         np.array([n for k in sorted(found) for n in found[k].tokens], dtype=np.int64))
+    return replace(model, levels=(*model.levels, level), division=following)
 
 
 def train(documents: DataFrame, settings: Settings = Settings()) -> Model:
@@ -226,11 +291,12 @@ def train(documents: DataFrame, settings: Settings = Settings()) -> Model:
     with freed_shuffles(documents.sparkSession):
         single = space.write(_words(documents), "words")
         types, tokens = single.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-        segments = max(1, -(-types // TYPES_PER_SEGMENT), -(-tokens // TOKENS_PER_SEGMENT))
-        model = Model((), segments, max(1, types // segments), tokens, types)
+        segments = max(1, -(-types // TYPES_PER_SEGMENT))
+        buckets = max(1, types // segments)
+        model = Model((), Division(np.arange(segments + 1) * buckets, np.zeros(segments, np.int64)), segments, buckets, tokens, types)
         for order in range(1, settings.order + 1):
             blocks = _first_level(single, model) if order == 1 else _next_level(documents, model, settings.least_count)
-            model = replace(model, levels=(*model.levels, _built(blocks, model, f"{space.path}/trie", settings)))
+            model = _with_level(model, blocks, f"{space.path}/trie", settings)
             if order == 1:
                 space.remove("words")
     return model
@@ -248,18 +314,13 @@ def scored(text: Column, model: Model) -> Column:
         for column in columns:
             found = [np.zeros((4, 0))]
             for _, tokens, texts in _tokens(column):
-                above = None
-                for order, (segment, index) in enumerate(model.walk(levels, tokens, texts)):
+                for order, (segment, parent, index, _) in enumerate(model.walk(levels, tokens, texts)):
                     if not order:
                         n = _gathered(levels[0], "n", segment, index)
                         chance = base = (n + 0.5) / (model.tokens + 0.5 * (model.types + 1))
                     else:
-                        # The context is the n-gram above that ends one token earlier.
-                        context = np.append(-1, above[1][:-1])
-                        context[1:][texts[1:] != texts[:-1]] = -1
                         share = np.where(index >= 0, np.exp2(-_gathered(levels[order], "share", segment, index) / 8), 0)
-                        chance = share + np.exp2(-_gathered(levels[order], "left", segment, context) / 8) * chance
-                    above = segment, index
+                        chance = share + np.exp2(-_gathered(levels[order], "left", segment, parent) / 8) * chance
                 rows = int(texts[-1]) + 1
                 found.append(np.stack([np.bincount(texts, w, rows) for w in (np.ones(len(texts)), n > 0, np.log10(base), np.log10(chance))]))
             total = np.concatenate(found, axis=1)

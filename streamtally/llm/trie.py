@@ -23,9 +23,13 @@ EMPTY = ""
 
 def encode(parent: np.ndarray, parents: int) -> dict[str, np.ndarray]:
     """Bits of a sorted list of parents, and how many zeros come before each 64 of them."""
-    place = parent.astype(np.int64) + np.arange(len(parent))
+    # Levels are large, so arrays are reused where they can be.
+    place = np.arange(len(parent))
+    place += parent
     words = np.zeros((parents + len(parent)) // 64 + 1, dtype=np.uint64)
-    np.bitwise_or.at(words, place >> 6, _ONE << (place & 63).astype(np.uint64))
+    bit = (place & 63).view(np.uint64)
+    place >>= 6
+    np.bitwise_or.at(words, place, np.left_shift(_ONE, bit, out=bit))
     zeros = 64 - np.bitwise_count(words).astype(np.int64)
     return {"bits": words, "zeros": np.append(0, np.cumsum(zeros)[:-1])}
 

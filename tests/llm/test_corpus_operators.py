@@ -285,6 +285,24 @@ def test_language_model_does_not_depend_on_its_division(spark, monkeypatch):
     assert whole[0] == 1 < divided[0] and whole[1] == divided[1]
 
 
+def test_phrases_of_a_very_common_word_are_spread_over_segments(spark, monkeypatch):
+    rng = random.Random(9)
+    # Made-up texts in which every other word is the same.
+    df = documents(spark, [(k, " ".join(f"the {w}" for w in sentence(rng, 50).split())) for k in range(100)])
+
+    def sizes_and_scores():
+        model = language_model.train(df)
+        found = df.select("doc_id", language_model.scored(F.col("text"), model)["score"].alias("score")).collect()
+        return [len(level.parts["word"]) for level in model.open()[-1]], {r.doc_id: round(r.score, 6) for r in found}
+
+    whole = sizes_and_scores()
+    monkeypatch.setattr(language_model, "TOKENS_PER_SEGMENT", 500)
+    monkeypatch.setattr(language_model, "TOKENS_PER_PART", 300)
+    divided = sizes_and_scores()
+    assert sum(divided[0]) == sum(whole[0]) > 4000 and max(divided[0]) <= 1000
+    assert whole[1] == divided[1]
+
+
 def _labelled(rng, marks, count=300):
     """Made-up texts; label k has words of ``marks[k]`` among others."""
     return [(k, " ".join(rng.sample([*sentence(rng, 30).split(), *[rng.choice(marks[k % len(marks)]) for _ in range(4)]], 34))) for k in range(count)]
