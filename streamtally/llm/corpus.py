@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
@@ -45,17 +45,26 @@ class Workspace:
 
 
 @contextmanager
-def freed_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within it, each job's shuffle files go when the job ends, so that those of many jobs do not add up."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Within it, a setting of the session has another value."""
     before = spark.conf.get(name)
-    spark.conf.set(name, "true")
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         spark.conf.set(name, before)
 
 
+def freed_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within it, each job's shuffle files go when the job ends, so that those of many jobs do not add up."""
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within it, Python functions get their rows in batches of few megabytes, which take less memory on both sides."""
+    return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def examples(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     """Texts of at most ``per_class`` labelled documents of each class: ``doc_id, text, label, weight``.
 

@@ -10,7 +10,8 @@ task, written to the shared folder and mapped into memory wherever texts are sco
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,13 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from . import trie
-from .corpus import Workspace, freed_shuffles
+from .corpus import Workspace, freed_shuffles, small_batches
 from .hashing import mix, slices
 
 END = mix(np.array([1], dtype=np.uint64))[0]
 TYPES_PER_SEGMENT = 250_000
 TOKENS_PER_SEGMENT = 4_000_000
 TOKENS_PER_PART = 1_000_000
+TOKENS_HELD = 4_000_000
+GRAMS_PER_ROW = 32_768
+ROWS_PER_BATCH = 32
 BLOCKS = "place bigint, grams binary, n binary"
 
 
@@ -137,25 +141,43 @@ def _gathered(parts: list[list[trie.Level]], name: str, segment: np.ndarray, ind
     return out
 
 
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    """Positive numbers in the smallest type that holds them all."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))), copy=False)
+
+
 def _planes(numbers: np.ndarray) -> bytes:
-    """All lowest bytes of 64-bit numbers, then all second ones, and so on.
+    """All lowest bytes of some numbers, then all second ones, and so on.
 
     Bytes of sorted or small numbers repeat in this order, so that shuffles can compress them.
     """
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
 
+def _numbers(planes: pa.Scalar, count: int) -> np.ndarray:
+    """The ``count`` numbers in ``_planes``."""
+    data = np.frombuffer(planes.as_buffer(), np.uint8).reshape(-1, count)
+    return data.T.copy().view(f"u{len(data)}").ravel()
 
-def _numbers(planes: pa.ChunkedArray, kind: type) -> np.ndarray:
-    """The numbers of several blocks of ``_planes``."""
-    return np.concatenate([np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(kind).ravel() for x in planes])
 
+def _blocks(counted: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Rows with the n-grams of each place and how often each occurs.
+
+    A place has as many rows as it needs: Spark handles many small rows in far less memory than a few large ones.
+    """
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([x[0] for x in rows], pa.int64()), *[pa.array([x[k] for x in rows], pa.binary()) for k in (1, 2)]],
+                                          ["place", "grams", "n"])
 
-def _blocks(place: np.ndarray, grams: np.ndarray, n: np.ndarray | None = None) -> pa.RecordBatch:
-    """A row for each place: its n-grams, each once and in order, and how often each occurs."""
-    found = [(k, *(np.unique(grams[own], return_counts=True) if n is None else _summed(grams[own], n[own])))
-             for k, own in _grouped(place, np.arange(len(place)))]
-    return pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int64()), *[pa.array([_planes(x[k]) for x in found], pa.binary()) for k in (1, 2)]],
-                                      ["place", "grams", "n"])
+    rows = []
+    for place, grams, n in counted:
+        for at in range(0, len(grams), GRAMS_PER_ROW):
+            rows.append((place, _planes(grams[at : at + GRAMS_PER_ROW]), _planes(_narrow(n[at : at + GRAMS_PER_ROW]))))
+            if len(rows) == ROWS_PER_BATCH:
+                yield batch()
+                rows.clear()
+    if rows:
+        yield batch()
 
 
 def _summed(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,12 +187,24 @@ def _summed(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = n[order]
     del order
     new = np.append(True, grams[1:] != grams[:-1])[: len(grams)]
-    return (grams, n) if new.all() else (grams[new], np.add.reduceat(n, np.flatnonzero(new)))
+    return (grams, n) if new.all() else (grams[new], np.add.reduceat(n, np.flatnonzero(new), dtype=np.int64))
 
 
-def _joined(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams and counts of all blocks of a place."""
-    return _summed(_numbers(rows["grams"], np.uint64), _numbers(rows["n"], np.int64))
+def _whole(pieces: list[np.ndarray]) -> np.ndarray:
+    """All pieces as one array; the list is emptied to save memory."""
+    whole = np.concatenate(pieces)
+    pieces.clear()
+    return whole
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams and counts in all rows of a place."""
+    grams, n = [], []
+    for batch in batches:
+        for own, counts in zip(batch["grams"], batch["n"]):
+            grams.append(_numbers(own, len(own.as_buffer()) // 8))
+            n.append(_numbers(counts, len(grams[-1])))
+    return _summed(_whole(grams), _whole(n))
 
 
 def _eighths(x: np.ndarray) -> np.ndarray:
@@ -197,7 +231,8 @@ def _first_level(words: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             word = batch["word"].to_numpy().view(np.uint64)
             segment, parent = model.division.place(model.root(word))
-            yield _blocks(segment, _gram(parent, word), batch["n"].to_numpy())
+            grams, n = _gram(parent, word), batch["n"].to_numpy()
+            yield from _blocks((k, *_summed(grams[own], n[own])) for k, own in _grouped(segment, np.arange(len(segment))))
 
     return words.mapInArrow(pack, BLOCKS)
 
@@ -217,50 +252,58 @@ def _next_level(documents: DataFrame, model: Model, least_count: int) -> DataFra
     parts = np.maximum(1, -(-model.division.tokens // TOKENS_PER_PART))
     first = np.append(0, np.cumsum(parts))
 
+    def counted(held: dict[int, list[np.ndarray]]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        while held:
+            place, grams = held.popitem()
+            yield place, *np.unique(_whole(grams), return_counts=True)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = model.open()
+        levels, held, size = model.open(), defaultdict(list), 0
         for batch in batches:
-            places, grams = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
             for _, tokens, texts in _tokens(batch["text"]):
                 *_, (*_, number) = model.walk(levels, tokens, texts)
                 start = np.flatnonzero((texts[1:] == texts[:-1]) & (number[:-1] >= 0) & (number[1:] >= 0))
                 word, (segment, parent) = tokens[start + 1], model.division.place(number[start])
                 part = ((word & np.uint64(0xFFFFFFFF)) * parts[segment].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-                places.append(first[segment] + part)
-                grams.append(_gram(parent, word))
-            yield _blocks(np.concatenate(places), np.concatenate(grams))
-
-    def frequent(rows: pa.Table) -> pa.Table:
-        grams, n = _joined(rows)
+                grams = _gram(parent, word)
+                for place, own in _grouped(first[segment] + part, np.arange(len(grams))):
+                    held[place].append(grams[own])
+                size += len(grams)
+                if size >= TOKENS_HELD:
+                    yield from _blocks(counted(held))
+                    size = 0
+        yield from _blocks(counted(held))
+
+    def frequent(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, n = _joined(batches)
         kept = n >= least_count
-        segment = int(np.searchsorted(first, rows["place"][0].as_py(), side="right")) - 1
-        return pa.table({"place": [segment], "grams": pa.array([_planes(grams[kept])], pa.binary()),
-                         "n": pa.array([_planes(n[kept])], pa.binary())})
+        segment = int(np.searchsorted(first, key[0].as_py(), side="right")) - 1
+        yield from _blocks([(segment, grams[kept], n[kept])])
 
     return documents.select("text").mapInArrow(count, BLOCKS).groupBy("place").applyInArrow(frequent, BLOCKS)
 
 
 def _ranges(n: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Cut n-grams that occur ``n`` times into ranges of about ``most`` tokens: where each starts, and its tokens."""
-    total, before = int(n.sum()), np.cumsum(n)
+    total, before = int(n.sum()), np.cumsum(n, dtype=np.int64)
     before -= n
     ranges = max(1, round(total / most))
     # A range is left out where one n-gram occurs often enough for several.
     starts = np.unique(np.searchsorted(before, -(-total * np.arange(ranges) // ranges)))
     starts = starts[starts < len(n)]
-    return starts, np.add.reduceat(n, starts) if len(starts) else n
+    return starts, np.add.reduceat(n, starts, dtype=np.int64)
 
 
 def _with_level(model: Model, blocks: DataFrame, folder: str, s: Settings) -> Model:
     """``model`` with its next level, written from the n-grams of each segment."""
     order, division, most = len(model.levels) + 1, model.division, TOKENS_PER_SEGMENT
 
-    def build(rows: pa.Table) -> pa.Table:
-        own, (grams, n) = rows["place"][0].as_py(), _joined(rows)
+    def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, (grams, n) = key[0].as_py(), _joined(batches)
         parent, word = (grams >> np.uint64(32)).view(np.int64), grams.astype(np.uint32)
         del grams
         start, end = division.starts[own : own + 2]
-        parts = trie.encode(parent, end - start) | {"word": word, "n": n}
+        parts = trie.encode(parent, end - start) | {"word": word, "n": _narrow(n)}
         if order > 1:
             # A range of parents lies within one segment of the level above.
             above = model.levels[-1]
@@ -273,7 +316,7 @@ def _with_level(model: Model, blocks: DataFrame, folder: str, s: Settings) -> Mo
         if order == s.order > 1:
             del parts["n"]
         starts, tokens = _ranges(n, most)
-        return pa.table({"segment": [own], "saved": [trie.save(folder, parts)], "size": [len(n)], "starts": [starts], "tokens": [tokens]})
+        yield pa.RecordBatch.from_pydict({"segment": [own], "saved": [trie.save(folder, parts)], "size": [len(n)], "starts": [starts], "tokens": [tokens]})
 
     built = blocks.groupBy("place").applyInArrow(build, "segment bigint, saved string, size bigint, starts array<bigint>, tokens array<bigint>")
     found = {r.segment: r for r in built.collect()}
@@ -288,7 +331,7 @@ def _with_level(model: Model, blocks: DataFrame, folder: str, s: Settings) -> Mo
 def train(documents: DataFrame, settings: Settings = Settings()) -> Model:
     """Count the n-grams of all texts and write the trie; null counts as an empty text."""
     space = Workspace(documents.sparkSession, "language-model")
-    with freed_shuffles(documents.sparkSession):
+    with freed_shuffles(documents.sparkSession), small_batches(documents.sparkSession):
         single = space.write(_words(documents), "words")
         types, tokens = single.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
         segments = max(1, -(-types // TYPES_PER_SEGMENT))

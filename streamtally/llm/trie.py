@@ -73,21 +73,25 @@ class Level:
 
     def find(self, parent: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The index of each ``word`` among the children of ``parent``; -1 if it is none."""
-        words, found = self.parts["word"], np.full(len(parent), -1)
+        words = self.parts["word"]
         if not len(words):
-            return found
-        low, high = self.children(parent)
-        left = np.flatnonzero(low < high)
-        low, high, word = low[left], high[left] - 1, word[left]
+            return np.full(len(parent), -1)
+        # Each child is looked up once, in the order in which they are stored, and each parent's range too.
+        asked, place = np.unique(parent.astype(np.uint64) << np.uint64(32) | word, return_inverse=True)
+        parent, word = (asked >> np.uint64(32)).view(np.int64), asked.astype(np.uint32)
+        new = np.append(True, parent[1:] != parent[:-1])[: len(parent)]
+        at, end = (x[np.cumsum(new) - 1] for x in self.children(parent[new]))
+        size = end - at
+        exists, left = size > 0, np.flatnonzero(size > 1)
+        size = size[left]
         while len(left):
-            if not (open_ := low < high).all():
-                done, going = np.flatnonzero(~open_), np.flatnonzero(open_)
-                found[left[done]] = np.where(words[low[done]] == word[done], low[done], -1)
-                left, low, high, word = left[going], low[going], high[going], word[going]
-            middle = (low + high) >> 1
-            less = words[middle] < word
-            low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
-        return found
+            half, low = size >> 1, at[left]
+            at[left] = low + half * (words[low + half - 1] < word[left])
+            size -= half
+            if not (open_ := size > 1).all():
+                left, size = left[open_], size[open_]
+        exists &= words[np.minimum(at, len(words) - 1)] == word
+        return np.where(exists, at, -1)[place]
 
 
 def save(folder: str, parts: Mapping[str, np.ndarray]) -> str:
@@ -118,4 +122,5 @@ def load(saved: str) -> Level:
             shutil.copyfileobj(source, copy)
             copy.flush()
             data = np.memmap(copy, np.uint8, "r")
+    data = data.view(np.ndarray)
     return Level({name: data[at : at + size * np.dtype(kind).itemsize].view(kind) for name, kind, at, size in place["parts"]})

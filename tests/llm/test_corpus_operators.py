@@ -303,6 +303,17 @@ def test_phrases_of_a_very_common_word_are_spread_over_segments(spark, monkeypat
     assert whole[1] == divided[1]
 
 
+def test_phrases_are_counted_in_small_rows(spark):
+    rng = random.Random(10)
+    # Made-up texts with so many different words that hardly any pair occurs twice.
+    docs = [(k, " ".join(f"w{rng.randrange(10**6)}" for _ in range(300))) for k in range(200)]
+    df = documents(spark, docs)
+    model = language_model.train(df, language_model.Settings(order=1))
+    sizes = [r[0] for r in language_model._next_level(df, model, 1).select(F.length("grams")).collect()]
+    pairs = {pair for _, t in docs for pair in zip(words(t), [*words(t)[1:], None])}
+    assert sum(sizes) == 8 * len(pairs) and max(sizes) < 300_000
+
+
 def _labelled(rng, marks, count=300):
     """Made-up texts; label k has words of ``marks[k]`` among others."""
     return [(k, " ".join(rng.sample([*sentence(rng, 30).split(), *[rng.choice(marks[k % len(marks)]) for _ in range(4)]], 34))) for k in range(count)]
