@@ -4,6 +4,7 @@ import datetime as dt
 import glob
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from streamtally.operators import cells as cl, counters, topics, words
@@ -111,6 +112,28 @@ def test_part_without_lines_is_the_header(spark, tmp_path):
     assert sorted(r.message for r in found) == [HEADER] * 3 + [HEADER + "w:2\n"]
 
 
+def test_a_range_of_reports_holds_unchanged_text_once():
+    schema = pa.schema([("_at", pa.int64()), ("batch_id", pa.int64()), ("row_key", pa.binary()), ("qualifier", pa.binary()), ("line", pa.binary())])
+    lines = {b"w%04d" % i: b"w%04d:0\n" % i for i in range(2000)}
+    rows = [(None, None, k, b"c1", line) for k, line in lines.items()]
+    expected = {}
+    for at in range(1, 201):
+        word = b"w%04d" % (at * 37 % 2000)
+        lines[word] = b"%s:%d\n" % (word, at)
+        rows += [(at, None, word, b"c1", lines[word]), (at, 1000 + at, None, None, None)]
+        expected[1000 + at] = HEADER + b"".join(lines.values()).decode()
+    batch = pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
+    groups = list(counters._build_range((pa.scalar(0), pa.scalar(3)), iter([batch])))
+    found = {}
+    for g in (g for b in groups for g in b.to_pylist()):
+        assert g["part"] == 3
+        for r in g["reports"]:
+            found[r["batch_id"]] = "".join(g["blocks"][i] for i in r["places"])
+            assert (r["lines"], r["bytes"]) == (2000, len(found[r["batch_id"]]))
+    assert found == expected and len(groups) > 1
+    assert sum(b.nbytes for b in groups) < sum(map(len, expected.values())) / 5
+
+
 def test_drift(spark):
     now = cells_of(spark, (b"same", "f1", b"c1", 1, long(5)), (b"lost", "f1", b"c1", 1, long(5)), (b"odd", "f1", b"c1", 1, b"?"),
                    (b"was odd", "f1", b"c1", 1, long(2)), (b"new", "f1", b"c1", 1, long(1)), (b"other", "f1", b"c2", 1, long(9)))
